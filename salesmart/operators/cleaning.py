@@ -22,7 +22,9 @@ same comparison keys, so no counter costs an extra pass over the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.names import clean_names
@@ -157,14 +159,14 @@ def _key_missing(c: str) -> Column:
     return k.isNull()
 
 
-def _critical_missing() -> Column:
+def critical_missing() -> Column:
     missing = F.lit(False)
     for c in CRITICAL_COLUMNS:
         missing = missing | _key_missing(c)
     return missing
 
 
-def _typed_from_keys() -> list[Column]:
+def typed_from_keys() -> list[Column]:
     """The 23 cleaned columns (before derived ones) from the comparison form."""
     out = []
     for c in RAW_EXPORT_COLUMNS:
@@ -185,10 +187,59 @@ def _typed_from_keys() -> list[Column]:
 
 def clean_raw_export(raw: DataFrame) -> DataFrame:
     """Raw export rows to the cleaned, enriched 30-column order-line table."""
+    return clean_with_observations(raw)[0]
+
+
+def clean_with_observations(raw: DataFrame, observe: bool = False):
+    """The cleaning plan, optionally instrumented with ``Observation`` metrics.
+
+    Returns ``(cleaned, observations)``. When ``observe`` is true, ``observations``
+    maps ``"input"``, ``"distinct"`` and ``"output"`` to Observations whose metrics are
+    filled by the first action on ``cleaned`` (for example its write): input rows and
+    null dates before duplicate removal, distinct rows, rows missing a critical value
+    and per-column null counts after it, and rows out. The counters cost no extra pass.
+    """
     keyed = keyed_rows(normalize_columns(raw))
+    observations = {}
+    if observe:
+        run = uuid.uuid4().hex[:12]
+        observations = {k: Observation(f"clean_{k}_{run}") for k in ("input", "distinct", "output")}
+        keyed = keyed.observe(
+            observations["input"],
+            F.count(F.lit(1)).alias("rows_in"),
+            F.count_if(F.col("_k_order_date").isNull()).alias("null_order_dates"),
+            F.count_if(F.col("_k_ship_date").isNull()).alias("null_ship_dates"),
+        )
     distinct = keyed.dropDuplicates()
-    kept = distinct.where(~_critical_missing())
-    return derive_columns(kept.select(*_typed_from_keys())).select(*CLEANED_COLUMNS)
+    if observe:
+        distinct = distinct.observe(
+            observations["distinct"],
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.count_if(critical_missing()).alias("rows_dropped"),
+            *[F.count_if(_key_missing(c)).alias(f"null_{c}") for c in RAW_EXPORT_COLUMNS],
+        )
+    kept = distinct.where(~critical_missing())
+    cleaned = derive_columns(kept.select(*typed_from_keys())).select(*CLEANED_COLUMNS)
+    if observe:
+        cleaned = cleaned.observe(observations["output"], F.count(F.lit(1)).alias("rows_out"))
+    return cleaned, observations
+
+
+def audit_from_observations(observations) -> dict:
+    """The cleaning_audit counters and null counts from a finished observed run."""
+    first = observations["input"].get
+    mid = observations["distinct"].get
+    last = observations["output"].get
+    audit = {
+        "rows_in": first["rows_in"],
+        "null_order_dates": first["null_order_dates"],
+        "null_ship_dates": first["null_ship_dates"],
+        "duplicates_removed": first["rows_in"] - mid["distinct_rows"],
+        "rows_dropped": mid["rows_dropped"],
+        "rows_out": last["rows_out"],
+    }
+    nulls = {c: mid[f"null_{c}"] for c in RAW_EXPORT_COLUMNS if mid[f"null_{c}"] > 0}
+    return {"audit": audit, "null_counts": nulls}
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
@@ -212,8 +263,8 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
             "null_ship_dates"
         ),
         F.coalesce(F.sum(copies - 1), zero).alias("duplicates_removed"),
-        F.count_if(_critical_missing()).alias("rows_dropped"),
-        F.count_if(~_critical_missing()).alias("rows_out"),
+        F.count_if(critical_missing()).alias("rows_dropped"),
+        F.count_if(~critical_missing()).alias("rows_out"),
     ).select(*[F.col(c).cast("bigint") for c in (
         "rows_in", "null_order_dates", "null_ship_dates", "duplicates_removed",
         "rows_dropped", "rows_out",
@@ -245,7 +296,7 @@ def quarantine_rejected_lines(raw: DataFrame) -> DataFrame:
     raw = normalize_columns(raw)
     raw_cols = [f"_r_{c}" for c in RAW_EXPORT_COLUMNS]
     spellings = keyed_rows(raw, keep_raw=True).groupBy(*KEY_COLUMNS, *raw_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.max(_critical_missing()).alias("_missing")
+        F.count(F.lit(1)).alias("_n"), F.max(critical_missing()).alias("_missing")
     )
     first = Window.partitionBy(*KEY_COLUMNS).orderBy(*[F.col(c).asc_nulls_first() for c in raw_cols])
     ranked = spellings.withColumn("_is_kept", F.row_number().over(first) == 1)
