@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.sources.storage import cut_lineage
+
 # Copies emitted by one chunk row. Larger counts are first cut into chunks, and the
 # chunks can be spread over tasks, so one group with a huge count never makes one task
 # emit all of its copies.
@@ -31,3 +33,36 @@ def replicate(df: DataFrame, count_col: str, partitions: int | None = None,
         "_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))
     )
     return expanded.drop(count_col, "_chunk", "_copies", "_copy")
+
+
+def with_row_index(df: DataFrame, order_cols: list[str], name: str = "row_index",
+                   partitions: int | None = None) -> DataFrame:
+    """Add a dense 0-based index in ``order_cols`` order, without a global window.
+
+    Rows are range-partitioned by the order columns; each range counts its rows, the
+    (few) range counts give each range its offset, and rows are numbered inside their
+    range. No task ever holds more than one range.
+
+    The range-partitioned rows are checkpointed once (in the shared checkpoint folder)
+    so the counts and the numbering see the very same ranges: two evaluations of a
+    range shuffle need not draw the same boundaries.
+    """
+    spark = df.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(
+        df.repartitionByRange(partitions, *order_cols).withColumn("_range", F.spark_partition_id())
+    )
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = counts.select(
+        "_range",
+        F.coalesce(
+            F.sum("_rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    inside = Window.partitionBy("_range").orderBy(*order_cols)
+    numbered = ranged.withColumn("_n", F.row_number().over(inside))
+    return numbered.join(F.broadcast(offsets), "_range").withColumn(
+        name, (F.col("_offset") + F.col("_n") - 1).cast("bigint")
+    ).drop("_range", "_n", "_offset")

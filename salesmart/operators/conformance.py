@@ -72,4 +72,4 @@ def geography_conformance(lines: DataFrame, geography: DataFrame) -> DataFrame:
     places = broadcast_if_small(geography.select("region", "state", "city").distinct())
     return lines.select("row_id", "region", "state", "city").join(
         places, ["region", "state", "city"], "left_anti"
-    )
+    ).select("row_id", "region", "state", "city")

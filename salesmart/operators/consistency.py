@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from salesmart.functions.parsing import null_tokens
 
@@ -54,7 +55,7 @@ def order_header_consistency(lines: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(names: pd.Series) -> pd.Series:
     """Unicode NFC form of each text (composed and decomposed spellings become equal)."""
     return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)

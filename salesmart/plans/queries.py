@@ -9,8 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import analytics, dashboard, reports
-from salesmart.sources.tables import read_order_lines
+from salesmart.functions.names import clean_names
+from salesmart.operators import (
+    analytics,
+    cleaning,
+    conformance,
+    consistency,
+    dashboard,
+    features,
+    generate,
+    monitoring,
+    profiling,
+    quality,
+    reports,
+)
+from salesmart.plans import pipeline, refresh
+from salesmart.sources.csv_export import write_csv_export
+from salesmart.sources.serving import full_refresh, read_serving_table
+from salesmart.sources.storage import new_job_dir
+from salesmart.sources.tables import SALES_SCHEMA, read_order_lines, read_raw_order_lines, read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +165,223 @@ def report_segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_year_slicer(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_year_slicer(_lines(spark, data_dir))
+
+
+# Raw export: reading and cleaning steps ---------------------------------------------
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw_order_lines(spark, data_dir)
+
+
+def read_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.read_raw_export(_raw(spark, data_dir))
+
+
+def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw_names = _raw(spark, data_dir).columns
+    rows = [(i + 1, raw, new) for i, (raw, new) in enumerate(zip(raw_names, clean_names(raw_names)))]
+    return spark.createDataFrame(rows, "position int, raw_name string, clean_name string")
+
+
+def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.parse_dates(_raw(spark, data_dir))
+
+
+def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.drop_duplicate_rows(_raw(spark, data_dir))
+
+
+def drop_missing_critical(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.drop_missing_critical(_raw(spark, data_dir))
+
+
+def normalize_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.normalize_postal_code(_raw(spark, data_dir))
+
+
+def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.coerce_numeric(_raw(spark, data_dir))
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.cleaning_audit(_raw(spark, data_dir))
+
+
+def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.null_audit(_raw(spark, data_dir))
+
+
+def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.quarantine_rejected_lines(_raw(spark, data_dir))
+
+
+def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.export_file_summary(_raw(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.late_arrival_report(_raw(spark, data_dir))
+
+
+def customer_attribute_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return consistency.customer_attribute_consistency(_raw(spark, data_dir))
+
+
+# Raw export: whole jobs -------------------------------------------------------------
+
+
+def clean_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the cleaning job (cleaned CSV export, quarantine, counters) and returns the
+    cleaned rows as read back from the export."""
+    return pipeline.clean_job(_raw(spark, data_dir), new_job_dir(spark, "clean_raw_export")).cleaned
+
+
+def cleaned_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_job_dir(spark, "cleaned_csv_round_trip")
+    write_csv_export(cleaning.clean_raw_export(_raw(spark, data_dir)), path)
+    return pipeline.read_cleaned_export(spark, path)
+
+
+def load_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = new_job_dir(spark, "load_sales_table")
+    clean = pipeline.clean_job(_raw(spark, data_dir), job, write_quarantine=False)
+    return pipeline.load_job(spark, clean.csv_path, f"{job}/serving").table
+
+
+def refresh_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.refresh_sales_mart(_raw(spark, data_dir), new_job_dir(spark, "refresh_sales_mart")).checks
+
+
+def upsert_restated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = new_job_dir(spark, "upsert_restated_lines")
+    cleaned = cleaning.clean_raw_export(_raw(spark, data_dir))
+    paths = refresh.upsert_job(cleaned, job)
+    return spark.read.parquet(paths["table"])
+
+
+# Order lines: derived columns, checks and profiles ----------------------------------
+
+
+def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.derive_columns(_lines(spark, data_dir))
+
+
+def _loaded(spark: SparkSession, data_dir: str, job: str):
+    """derive_columns over order_lines, loaded as the serving table and read back."""
+    source = features.derive_columns(_lines(spark, data_dir))
+    path = new_job_dir(spark, job)
+    full_refresh(source, path)
+    return source, read_serving_table(spark, path, SALES_SCHEMA)
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(_lines(spark, data_dir))
+
+
+def check_margin_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_margin_range(_lines(spark, data_dir))
+
+
+def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    source, loaded = _loaded(spark, data_dir, "check_row_count")
+    return quality.check_row_count(source, loaded)
+
+
+def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    derived = features.derive_columns(_lines(spark, data_dir))
+    return quality.check_required_columns(spark, derived.columns)
+
+
+def table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, loaded = _loaded(spark, data_dir, "table_schema")
+    return quality.table_schema(loaded)
+
+
+def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    source, loaded = _loaded(spark, data_dir, "quality_suite")
+    report = quality.run_quality_suite(loaded, source)
+    return spark.createDataFrame(report.rows, quality.SUITE_SCHEMA)
+
+
+def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.summary_statistics(_lines(spark, data_dir))
+
+
+def summary_statistics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.summary_statistics_approx(_lines(spark, data_dir))
+
+
+def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.sample_rows(_lines(spark, data_dir))
+
+
+def order_header_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return consistency.order_header_consistency(_lines(spark, data_dir))
+
+
+def lead_time_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conformance.lead_time_conformance(_lines(spark, data_dir), read_table(spark, data_dir, "ship_modes"))
+
+
+def catalog_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conformance.catalog_conformance(_lines(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
+
+
+def geography_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conformance.geography_conformance(_lines(spark, data_dir), read_table(spark, data_dir, "geography"))
+
+
+# Order lines: SQL access and refresh jobs -------------------------------------------
+
+# Revenue, profit and margin per region and year, as an analyst would ask it in SQL.
+DEFAULT_SALES_SQL = """
+SELECT region, year(order_date) AS order_year,
+       round(sum(CAST(sales AS DECIMAL(18,4))), 2) AS revenue,
+       round(sum(CAST(profit AS DECIMAL(18,4))), 2) AS profit,
+       round(try_divide(sum(CAST(profit AS DECIMAL(18,4))) * 100, sum(CAST(sales AS DECIMAL(18,4)))), 2)
+           AS margin_pct
+FROM sales
+GROUP BY region, year(order_date)
+ORDER BY region, order_year
+"""
+
+
+def sql_over_sales(spark: SparkSession, data_dir: str, statement: str = DEFAULT_SALES_SQL) -> DataFrame:
+    return refresh.run_sql(_lines(spark, data_dir), statement)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.dashboard_refresh(_lines(spark, data_dir), new_job_dir(spark, "dashboard_refresh"))
+
+
+def bi_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.bi_report_refresh(
+        _lines(spark, data_dir), new_job_dir(spark, "bi_report_refresh"), reports.DEFAULT_SLICER_YEARS
+    )
+
+
+# Synthetic data ---------------------------------------------------------------------
+
+
+def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A synthetic customer pool as large as the data's customer master."""
+    n = read_table(spark, data_dir, "customers").count()
+    return generate.generate_customers(read_table(spark, data_dir, "segments"), n=n)
+
+
+def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generate.generate_orders(
+        read_table(spark, data_dir, "ship_modes"),
+        read_table(spark, data_dir, "geography"),
+        read_table(spark, data_dir, "customers"),
+    ).drop("id")
+
+
+def generate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = generate.generate_orders(
+        read_table(spark, data_dir, "ship_modes"),
+        read_table(spark, data_dir, "geography"),
+        read_table(spark, data_dir, "customers"),
+    )
+    return generate.generate_order_lines(orders, read_table(spark, data_dir, "product_catalog"))
