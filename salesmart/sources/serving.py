@@ -10,6 +10,9 @@ reads.
 
 from __future__ import annotations
 
+import os
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,8 +31,11 @@ class RowCountMismatch(RuntimeError):
 
 
 def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+    """A comparable form of a path: local 'file:' URIs become plain absolute paths."""
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return os.path.abspath(unquote(parsed.path)).rstrip("/")
+    return path.rstrip("/")
 
 
 def _reads_from(df: DataFrame, path: str) -> bool:
