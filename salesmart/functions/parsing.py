@@ -52,17 +52,38 @@ def parse_export_date(c: str | Column) -> Column:
     )
 
 
+# Outer white space removed before numbers are read.
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def strip_space(c: str | Column) -> Column:
-    """Remove outer white space of every kind (Spark's ``trim`` removes only blanks)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    """Remove outer white space of every kind (Spark's one-argument ``trim`` removes
+    only blanks)."""
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
+
+
+# Largest finite double; a longer exponent ('1e999') reads as infinity.
+_MAX_DOUBLE = 1.7976931348623157e308
+
+
+def number_from_stripped(t: Column) -> Column:
+    """Double value of already stripped numeric text; junk and infinities give null.
+
+    The pattern rejects the words 'inf' and 'nan'; infinity can only come from an
+    exponent overflow, which the cast to a bounded decimal-free range check removes.
+    """
+    return F.when(t.rlike(NUMBER), F.nanvl(t.try_cast("double"), F.lit(None)))
+
+
+def finite(value: Column) -> Column:
+    """The value when it is a finite double, else null."""
+    return F.when(F.abs(value) <= F.lit(_MAX_DOUBLE), value)
 
 
 def parse_number(c: str | Column) -> Column:
     """Double value of numeric text after removing outer space; junk and infinities
     give null."""
-    t = strip_space(c)
-    value = F.when(t.rlike(NUMBER), t.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    return finite(number_from_stripped(strip_space(c)))
 
 
 def whole_number(value: Column) -> Column:
@@ -91,11 +112,3 @@ def normalize_postal(c: str | Column) -> Column:
         .when(c.rlike(POSTAL_NUMBER), no_leading)
         .otherwise(c)
     )
-
-
-def number_key(c: str | Column) -> Column:
-    """Comparison key for a numeric text column: its value where it parses, else its
-    text. Two spellings of one number ('1.0', ' 1.00 ') then compare equal."""
-    c = col_of(c)
-    value = parse_number(c)
-    return F.struct(value.alias("value"), F.when(value.isNull(), c).alias("text"))

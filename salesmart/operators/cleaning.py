@@ -31,10 +31,12 @@ from salesmart.functions.names import clean_names
 from salesmart.functions.parsing import (
     is_missing,
     normalize_postal,
+    finite,
     null_tokens,
-    number_key,
+    number_from_stripped,
     parse_export_date,
     parse_number,
+    strip_space,
     whole_number,
 )
 from salesmart.functions.rows import replicate
@@ -127,28 +129,43 @@ def _key_name(c: str) -> str:
     return f"_k_{c}"
 
 
-def _comparison_form(c: str) -> Column:
-    """A column's comparison form after missing tokens become null."""
-    value = null_tokens(c)
-    if c in DATE_COLUMNS:
-        return parse_export_date(value)
-    if c in NUMERIC_COLUMNS:
-        return number_key(value)
-    return value
-
-
 KEY_COLUMNS = [_key_name(c) for c in RAW_EXPORT_COLUMNS]
 
 
 def keyed_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Each raw row in comparison form (``_k_<column>``), optionally beside the texts
-    as delivered (``_r_<column>``)."""
-    keys = [
-        (_comparison_form(c) if c != "loaded_at" else F.col(c)).alias(_key_name(c))
-        for c in RAW_EXPORT_COLUMNS
-    ]
-    kept = [F.col(c).alias(f"_r_{c}") for c in RAW_EXPORT_COLUMNS] if keep_raw else []
-    return raw.select(*keys, *kept)
+    as delivered (``_r_<column>``).
+
+    Built in stages (token nulling, then stripping, then number reading, then the
+    comparison structs) so that each text is trimmed, matched and cast once per row:
+    Spark does not collapse a projection whose costly results are used several times.
+    """
+    kept = [F.col(f"_r_{c}") for c in RAW_EXPORT_COLUMNS] if keep_raw else []
+    delivered = [F.col(c).alias(f"_r_{c}") for c in RAW_EXPORT_COLUMNS] if keep_raw else []
+    stage1 = raw.select(
+        *[
+            (F.col(c) if c == "loaded_at" else null_tokens(c)).alias(_key_name(c))
+            for c in RAW_EXPORT_COLUMNS
+        ],
+        *delivered,
+    )
+    stage2 = stage1.select(
+        "*", *[strip_space(_key_name(c)).alias(f"_s_{c}") for c in NUMERIC_COLUMNS]
+    )
+    stage3 = stage2.select(
+        "*", *[number_from_stripped(F.col(f"_s_{c}")).alias(f"_n_{c}") for c in NUMERIC_COLUMNS]
+    ).select("*", *[finite(F.col(f"_n_{c}")).alias(f"_v_{c}") for c in NUMERIC_COLUMNS])
+    keys = []
+    for c in RAW_EXPORT_COLUMNS:
+        k = F.col(_key_name(c))
+        if c in DATE_COLUMNS:
+            keys.append(parse_export_date(k).alias(_key_name(c)))
+        elif c in NUMERIC_COLUMNS:
+            v = F.col(f"_v_{c}")
+            keys.append(F.struct(v.alias("value"), F.when(v.isNull(), k).alias("text")).alias(_key_name(c)))
+        else:
+            keys.append(k)
+    return stage3.select(*keys, *kept)
 
 
 def _key_missing(c: str) -> Column:
@@ -300,12 +317,16 @@ def quarantine_rejected_lines(raw: DataFrame) -> DataFrame:
     )
     first = Window.partitionBy(*KEY_COLUMNS).orderBy(*[F.col(c).asc_nulls_first() for c in raw_cols])
     ranked = spellings.withColumn("_is_kept", F.row_number().over(first) == 1)
-    extra = ranked.withColumn("_extra", F.col("_n") - F.when(F.col("_is_kept"), 1).otherwise(0))
-    duplicates = replicate(extra.select(*raw_cols, "_extra"), "_extra").withColumn(
-        "reason", F.lit("duplicate")
-    )
-    missing = ranked.where(F.col("_is_kept") & F.col("_missing")).select(
-        *raw_cols, F.lit("missing_critical").alias("reason")
+    # Copies to emit per delivered spelling, by reason: every copy but the kept one is a
+    # duplicate; the kept copy of a row missing a critical value is dropped for that.
+    extra = F.col("_n") - F.when(F.col("_is_kept"), 1).otherwise(0)
+    reasons = F.array(
+        F.struct(F.lit("duplicate").alias("reason"), extra.alias("_copies")),
+        F.struct(
+            F.lit("missing_critical").alias("reason"),
+            F.when(F.col("_is_kept") & F.col("_missing"), 1).otherwise(0).cast("bigint").alias("_copies"),
+        ),
     )
-    out = duplicates.unionByName(missing)
+    per_reason = ranked.select(*raw_cols, F.inline(reasons))
+    out = replicate(per_reason, "_copies")
     return out.select(*[F.col(f"_r_{c}").alias(c) for c in RAW_EXPORT_COLUMNS], "reason")
