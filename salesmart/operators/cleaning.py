@@ -328,5 +328,8 @@ def quarantine_rejected_lines(raw: DataFrame) -> DataFrame:
         ),
     )
     per_reason = ranked.select(*raw_cols, F.inline(reasons))
-    out = replicate(per_reason, "_copies")
+    # Only rows with copies to emit are redistributed, so the extra shuffle carries the
+    # quarantine itself (in chunks), not the whole export.
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = replicate(per_reason, "_copies", partitions=partitions)
     return out.select(*[F.col(f"_r_{c}").alias(c) for c in RAW_EXPORT_COLUMNS], "reason")
