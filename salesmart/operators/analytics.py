@@ -10,8 +10,8 @@ two-level aggregation keyed by (group, distinct value), which spreads a hot grou
 many tasks.
 
 Grand totals needed beside grouped rows (shares of a total) are attached with a scalar
-subquery over the already aggregated rows, never by collecting to the driver and never
-through an unpartitioned window over fact rows.
+subquery (a global aggregate Spark computes once and inlines), never by collecting to
+the driver and never through an unpartitioned window over fact rows.
 
 Each query has a DuckDB statement of the same result beside it, ``<NAME>_SQL``, over the
 tables registered as views under their own names; the test suite compares the two.
@@ -490,15 +490,16 @@ GROUP BY 1
 def top_customers_by_revenue(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest exact revenue, with their share of all revenue.
 
-    The share's denominator is the revenue of every line, null customers included; it
-    is a scalar subquery over the per-customer aggregate, whose shuffle Spark reuses.
+    The share's denominator is the revenue of every line, null customers included: a
+    scalar subquery that reads only the sales column and aggregates map-side to one row
+    per task before its single-row merge.
     """
     per_customer = lines.groupBy("customer_id").agg(
         distinct_count("order_id").alias("orders"),
         exact_sum("sales").alias("_revenue"),
         exact_sum("profit").alias("_profit"),
     )
-    total = per_customer.agg(F.sum("_revenue")).scalar()
+    total = lines.agg(exact_sum("sales")).scalar()
     return (
         per_customer.where(F.col("customer_id").isNotNull())
         .orderBy(F.col("_revenue").desc_nulls_last(), F.col("customer_id").asc())
@@ -665,10 +666,10 @@ def heavy_customers_approx(lines: DataFrame, share: float = 0.01) -> DataFrame:
     Line counts per customer are aggregated map-side before the shuffle, so even a
     customer holding a third of all lines costs one partial row per input partition.
     The counts are exact (an exact count is within any estimate's tolerance); the total
-    comes from a scalar subquery over the same aggregate, null customers included.
+    is a scalar subquery counting every line, null customers included.
     """
     per_customer = lines.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_lines"))
-    total = per_customer.agg(F.sum("_lines")).scalar()
+    total = lines.agg(F.count(F.lit(1))).scalar()
     return (
         per_customer.where(F.col("customer_id").isNotNull())
         .where(F.col("_lines") >= F.lit(share) * total)
@@ -689,3 +690,117 @@ SELECT customer_id, n::BIGINT AS approx_lines,
 FROM c, t
 WHERE customer_id IS NOT NULL AND n >= 0.01 * t.total
 """
+
+
+# --------------------------------------------------------------------------- further views
+
+
+def segment_monthly_trend(lines: DataFrame) -> DataFrame:
+    """Monthly orders, revenue, profit and margin per customer segment (exact text; null
+    segment and null dates form their own groups): the trend chart split by segment."""
+    return (
+        lines.groupBy("segment", _year().alias("order_year"), _month().alias("order_month"))
+        .agg(
+            distinct_count("order_id").alias("orders"),
+            money(exact_sum("sales")).alias("total_revenue"),
+            money(exact_sum("profit")).alias("total_profit"),
+            margin_pct().alias("profit_margin_pct"),
+        )
+        .orderBy("segment", "order_year", "order_month")
+    )
+
+
+SEGMENT_MONTHLY_TREND_SQL = """
+SELECT segment, year(order_date)::INTEGER AS order_year, month(order_date)::INTEGER AS order_month,
+       count(DISTINCT order_id)::BIGINT AS orders,
+       round(sum(sales::DECIMAL(18,4)), 2)::DOUBLE AS total_revenue,
+       round(sum(profit::DECIMAL(18,4)), 2)::DOUBLE AS total_profit,
+       round(sum(profit::DECIMAL(18,4)) * 100 / nullif(sum(sales::DECIMAL(18,4)), 0), 2)::DOUBLE
+           AS profit_margin_pct
+FROM order_lines
+GROUP BY 1, 2, 3
+"""
+
+
+def state_profitability_rank(lines: DataFrame) -> DataFrame:
+    """States ranked by exact profit within their region, with margin and a loss flag.
+
+    The map's drill-down: which states carry a region and which lose money. Ranks share
+    ties and leave gaps; the window runs over the aggregated (region, state) rows,
+    partitioned by region.
+    """
+    grouped = lines.groupBy("region", "state").agg(
+        exact_sum("sales").alias("_revenue"), exact_sum("profit").alias("_profit")
+    )
+    ranked = Window.partitionBy("region").orderBy(F.col("_profit").desc_nulls_last())
+    return grouped.select(
+        "region",
+        "state",
+        money(F.col("_revenue")).alias("total_revenue"),
+        money(F.col("_profit")).alias("total_profit"),
+        ratio_pct(F.col("_profit"), F.col("_revenue")).alias("profit_margin_pct"),
+        F.rank().over(ranked).cast("int").alias("profit_rank"),
+        F.coalesce(F.col("_profit") < 0, F.lit(False)).alias("is_loss_making"),
+    ).orderBy("region", "profit_rank", "state")
+
+
+STATE_PROFITABILITY_RANK_SQL = """
+WITH g AS (SELECT region, state, sum(sales::DECIMAL(18,4)) AS r, sum(profit::DECIMAL(18,4)) AS p
+           FROM order_lines GROUP BY 1, 2)
+SELECT region, state, round(r, 2)::DOUBLE AS total_revenue, round(p, 2)::DOUBLE AS total_profit,
+       round(p * 100 / nullif(r, 0), 2)::DOUBLE AS profit_margin_pct,
+       (rank() OVER (PARTITION BY region ORDER BY p DESC NULLS LAST))::INTEGER AS profit_rank,
+       coalesce(p < 0, false) AS is_loss_making
+FROM g
+"""
+
+# Discount bands: (label, lower bound inclusive, upper bound exclusive) as fractions.
+DISCOUNT_BANDS = (
+    ("none", 0.0, 0.005),
+    ("up to 10%", 0.005, 0.105),
+    ("10-20%", 0.105, 0.205),
+    ("20-40%", 0.205, 0.405),
+    ("above 40%", 0.405, float("inf")),
+)
+
+
+def discount_band(discount: Column) -> Column:
+    """The discount band of a fraction; null discount gives a null band."""
+    band = F.lit(None).cast("string")
+    for label, low, high in reversed(DISCOUNT_BANDS):
+        band = F.when((discount >= F.lit(low)) & (discount < F.lit(high)), F.lit(label)).otherwise(band)
+    return band
+
+
+def discount_band_summary(lines: DataFrame) -> DataFrame:
+    """Lines, revenue, profit and margin per discount band, in band order (unbanded
+    lines, such as null or negative discounts, form a null band listed first)."""
+    order = F.lit(None).cast("int")
+    for i, (label, _, _) in enumerate(DISCOUNT_BANDS):
+        order = F.when(F.col("discount_band") == label, F.lit(i)).otherwise(order)
+    return (
+        lines.groupBy(discount_band(F.col("discount")).alias("discount_band"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            money(exact_sum("sales")).alias("total_revenue"),
+            money(exact_sum("profit")).alias("total_profit"),
+            margin_pct().alias("profit_margin_pct"),
+        )
+        .orderBy(order.asc_nulls_first())
+    )
+
+
+DISCOUNT_BAND_SUMMARY_SQL = """
+SELECT CASE WHEN discount >= 0 AND discount < 0.005 THEN 'none'
+            WHEN discount >= 0.005 AND discount < 0.105 THEN 'up to 10%'
+            WHEN discount >= 0.105 AND discount < 0.205 THEN '10-20%'
+            WHEN discount >= 0.205 AND discount < 0.405 THEN '20-40%'
+            WHEN discount >= 0.405 THEN 'above 40%' END AS discount_band,
+       count(*)::BIGINT AS lines,
+       round(sum(sales::DECIMAL(18,4)), 2)::DOUBLE AS total_revenue,
+       round(sum(profit::DECIMAL(18,4)), 2)::DOUBLE AS total_profit,
+       round(sum(profit::DECIMAL(18,4)) * 100 / nullif(sum(sales::DECIMAL(18,4)), 0), 2)::DOUBLE
+           AS profit_margin_pct
+FROM order_lines
+GROUP BY 1
+"""

@@ -1,4 +1,4 @@
-"""Conformance of order lines to the reference dimensions: ship-mode lead times,
+"""Conformance of order lines to the master dimensions: ship-mode lead times,
 the product catalogue and the geography of delivery places.
 
 Each check is one join of the fact table with a small dimension. The dimension is

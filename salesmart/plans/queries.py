@@ -117,6 +117,18 @@ def heavy_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.heavy_customers_approx(_lines(spark, data_dir))
 
 
+def segment_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.segment_monthly_trend(_lines(spark, data_dir))
+
+
+def state_profitability_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.state_profitability_rank(_lines(spark, data_dir))
+
+
+def discount_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.discount_band_summary(_lines(spark, data_dir))
+
+
 # Dashboard datasets -----------------------------------------------------------------
 
 

@@ -11,9 +11,12 @@ reads.
 from __future__ import annotations
 
 import os
+import uuid
+from dataclasses import dataclass
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PARTITION_COLUMN = "order_year"
@@ -46,20 +49,25 @@ def _reads_from(df: DataFrame, path: str) -> bool:
     return False
 
 
-def full_refresh(df: DataFrame, path: str, partition_by: str = PARTITION_COLUMN) -> None:
-    """Replace the table at ``path`` with ``df``, stored by ``partition_by``.
+def full_refresh(df: DataFrame, path: str, partition_by: str = PARTITION_COLUMN) -> int:
+    """Replace the table at ``path`` with ``df``, stored by ``partition_by``; returns the
+    number of rows written, observed during the write (no extra pass).
 
     Refuses to load from the path being replaced: overwriting deletes the files the
-    plan would still read.
+    plan would still read. Each task writes its rows of every year it holds, so a large
+    year is spread over many files rather than funnelled into one task.
     """
     if _reads_from(df, path):
         raise ValueError(f"refusing to overwrite {path}: the input reads from it")
+    written = Observation(f"load_{uuid.uuid4().hex[:12]}")
     (
-        df.write.mode("overwrite")
+        df.observe(written, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition_by)
         .parquet(path)
     )
+    return int(written.get["rows"])
 
 
 def read_serving_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -68,17 +76,23 @@ def read_serving_table(spark: SparkSession, path: str, schema: StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+@dataclass
+class VerifiedLoad:
+    table: DataFrame
+    rows: int
+
+
 def load_and_verify(df: DataFrame, path: str, schema: StructType,
-                    partition_by: str = PARTITION_COLUMN) -> DataFrame:
-    """Full refresh, then count the table as read back from storage against the source.
+                    partition_by: str = PARTITION_COLUMN) -> VerifiedLoad:
+    """Full refresh, then count the table as read back from storage against the rows
+    the write observed.
 
     Raises ``RowCountMismatch`` naming both counts when they differ.
     """
     spark = df.sparkSession
-    full_refresh(df, path, partition_by)
+    source_rows = full_refresh(df, path, partition_by)
     loaded = read_serving_table(spark, path, schema)
-    source_rows = df.count()
     loaded_rows = loaded.count()
     if source_rows != loaded_rows:
         raise RowCountMismatch(source_rows, loaded_rows)
-    return loaded
+    return VerifiedLoad(table=loaded, rows=loaded_rows)

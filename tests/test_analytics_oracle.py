@@ -69,6 +69,12 @@ CASES = {
         analytics.heavy_customers_approx,
         analytics.HEAVY_CUSTOMERS_APPROX_SQL,
     ),
+    "segment_monthly_trend": (analytics.segment_monthly_trend, analytics.SEGMENT_MONTHLY_TREND_SQL),
+    "state_profitability_rank": (
+        analytics.state_profitability_rank,
+        analytics.STATE_PROFITABILITY_RANK_SQL,
+    ),
+    "discount_band_summary": (analytics.discount_band_summary, analytics.DISCOUNT_BAND_SUMMARY_SQL),
     "dashboard_kpis": (dashboard.dashboard_kpis, dashboard.DASHBOARD_KPIS_SQL),
     "dashboard_monthly_sales": (
         dashboard.dashboard_monthly_sales,
@@ -100,7 +106,7 @@ CASES = {
     "report_year_slicer": (reports.report_year_slicer, reports.REPORT_YEAR_SLICER_SQL),
 }
 
-# Queries whose contract fixes the row order.
+# Queries whose row order is part of their result.
 ORDERED = {
     "monthly_trend",
     "top_products_by_profit",
