@@ -128,8 +128,8 @@ REPORT_GEOGRAPHY_STATE_SQL = _report_geography_sql("state")
 def report_segment_share(lines: DataFrame) -> DataFrame:
     """Revenue per segment and its percentage of all revenue.
 
-    The total is a scalar subquery over the per-segment aggregate (Spark reuses the
-    aggregate's shuffle), so no row ever crosses to the driver.
+    The total is a scalar subquery over the per-segment aggregate (a handful of rows),
+    so shares of the filtered rows add up to 100 and no row crosses to the driver.
     """
     grouped = lines.groupBy("segment").agg(exact_sum("sales").alias("_revenue"))
     total = grouped.agg(F.sum("_revenue")).scalar()
