@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators import cleaning, upsert
+from salesmart.operators import analytics, cleaning, quality, upsert
 from salesmart.operators.features import derive_columns
 from salesmart.plans import pipeline, refresh
 from salesmart.sources.csv_export import (
@@ -19,6 +19,7 @@ from salesmart.sources.csv_export import (
     read_csv_with_encoding_fallback,
     write_csv_export,
 )
+from salesmart.sources.raw_export import read_raw_csv
 from salesmart.sources.serving import full_refresh, read_serving_table
 from salesmart.sources.tables import (
     CLEANED_SCHEMA,
@@ -212,3 +213,57 @@ def test_refresh_sales_mart_end_to_end_and_rerun(spark, odd, scratch):
     second = pipeline.refresh_sales_mart(raw, scratch)
     assert sorted(map(repr, second.load.table.collect())) == first_rows
     assert second.load.rows == first.load.rows
+
+
+# --------------------------------------------------------------------------- dirty CSV
+
+# A made-up ten-column export with the faults cleaning must handle: an exact copy, a
+# junk date, a missing order id, missing and junk sales, a zero sale and quantity, a
+# missing discount and a shipment before its order.
+DIRTY_CSV = """Row ID,Order ID,Order Date,Ship Date,Postal Code,Sub-Category,Sales,Quantity,Discount,Profit
+1,A-1,01/05/2021,01/08/2021,02134,Chairs,100.00,4,0.10,25.00
+1,A-1,01/05/2021,01/08/2021,02134,Chairs,100.00,4,0.10,25.00
+2,A-1,01/05/2021,01/08/2021,02134,Chairs,100.00,4,0.10,25.00
+3,A-2,junk,02/03/2021,,Paper,32.00,2,0.00,1.00
+4,,03/01/2021,03/02/2021,10001,Art,5.00,1,0.00,1.00
+5,A-3,03/01/2021,03/02/2021,10001,Art,NA,1,0.00,1.00
+6,A-4,12/30/2021,01/02/2022,10001,Art,abc,1,0.00,1.00
+7,A-5,02/28/2020,03/01/2020,10001,Tables,0.00,0,0.20,-5.00
+8,A-6,07/10/2022,07/08/2022,10001,Tables,0.25,2,,-0.50
+"""
+
+
+def test_dirty_csv_through_the_whole_job(spark, scratch):
+
+    os.makedirs(os.path.join(scratch, "in"))
+    with open(os.path.join(scratch, "in", "export.csv"), "w", encoding="utf-8") as fh:
+        fh.write(DIRTY_CSV)
+    raw = read_raw_csv(spark, os.path.join(scratch, "in"))
+    assert raw.where(F.col("export_file").endswith("export.csv")).count() == 9
+    audit = cleaning.cleaning_audit(raw).collect()[0].asDict()
+    assert audit == {"rows_in": 9, "null_order_dates": 1, "null_ship_dates": 0,
+                     "duplicates_removed": 1, "rows_dropped": 2, "rows_out": 6}
+    nulls = {r["column_name"]: r["null_count"] for r in cleaning.null_audit(raw).collect()}
+    for c in ("order_id", "order_date", "postal_code", "sales", "discount"):
+        assert nulls[c] == 1, c
+    cleaned = cleaning.clean_raw_export(raw)
+    got = sorted(
+        (r["row_id"], r["postal_code"], r["sales"], r["profit_margin"], r["order_to_ship_days"],
+         r["order_quarter"], r["order_month_name"], r["revenue_per_unit"])
+        for r in cleaned.collect()
+    )
+    assert got == [
+        (1, "2134", 100.0, 0.25, 3, 1, "Jan 2021", 25.0),
+        (2, "2134", 100.0, 0.25, 3, 1, "Jan 2021", 25.0),
+        (3, "0", 32.0, 0.0312, None, None, None, 16.0),
+        (6, "10001", None, None, 3, 4, "Dec 2021", None),
+        (7, "10001", 0.0, None, 2, 1, "Feb 2020", None),
+        (8, "10001", 0.25, -2.0, -2, 3, "Jul 2022", 0.12),
+    ]
+    kpi = analytics.kpi_summary(cleaned).collect()[0].asDict()
+    assert kpi == {"total_orders": 5, "total_line_items": 6, "total_revenue": 232.25,
+                   "total_profit": 46.5, "overall_profit_margin_pct": 20.02,
+                   "avg_discount_pct": 8.0, "avg_ship_days": 1.8}
+    checks = {r["check_name"]: r["passed"] for r in quality.quality_suite(cleaned, cleaned).collect()}
+    assert checks["no_nulls_in_critical_columns"] is False   # row 6 lost its sales
+    assert checks["profit_margin_range"] is False            # row 8 loses twice its sales
