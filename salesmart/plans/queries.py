@@ -257,7 +257,7 @@ def cleaned_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     job = new_job_dir(spark, "load_sales_table")
-    clean = pipeline.clean_job(_raw(spark, data_dir), job, write_quarantine=False)
+    clean = pipeline.clean_job(_raw(spark, data_dir), job, write_quarantine=False, profile=False)
     return pipeline.load_job(spark, clean.csv_path, f"{job}/serving").table
 
 
