@@ -1,10 +1,10 @@
 """Refresh jobs for the dashboard and the BI report, the upsert job, and SQL access.
 
-The dashboard's four datasets come from one scan of the serving table: a single
-grouping-sets aggregation computes the overall, per-month, per-sub-category and
-per-segment figures together (Spark expands each line once per grouping set and
-aggregates map-side before the one shuffle). The small aggregated result is
-checkpointed and split into the four datasets.
+The dashboard's four datasets and the BI report's six each come from one scan of the
+serving table: a single grouping-sets aggregation computes, say, the overall,
+per-month, per-sub-category and per-segment figures together (Spark expands each line
+once per grouping set and aggregates map-side before the one shuffle). The small
+aggregated result is checkpointed and split into the datasets.
 """
 
 from __future__ import annotations
@@ -56,9 +56,12 @@ def dashboard_datasets_one_scan(lines: DataFrame) -> dict[str, DataFrame]:
         F.count("_days").alias("_days_n"),
     )
     small = cut_lineage(agg)
-    # grouping_id bits follow the column order: month_key, display_month, sub_category, segment.
-    overall, monthly, by_sub, by_segment = 15, 3, 13, 14
-    kpis = small.where(F.col("_gid") == overall).select(
+    keys = ["month_key", "display_month", "sub_category", "segment"]
+    overall = _grouping_id(keys, [])
+    monthly = _grouping_id(keys, ["month_key", "display_month"])
+    by_sub = _grouping_id(keys, ["sub_category"])
+    by_segment = _grouping_id(keys, ["segment"])
+    kpis = _overall(small, overall).select(
         money(F.col("_revenue")).alias("total_revenue"),
         money(F.col("_profit")).alias("total_profit"),
         ratio_pct(F.col("_profit"), F.col("_revenue")).alias("profit_margin_pct"),
@@ -81,6 +84,108 @@ def dashboard_datasets_one_scan(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _overall(small: DataFrame, gid: int) -> DataFrame:
+    """The overall grouping set's row; on empty input (no row at all) one row of nulls
+    and zero counts, as a global aggregate gives. ``small`` is already materialised,
+    so the check reads only the small aggregated result."""
+    row = small.where(F.col("_gid") == gid)
+    if row.isEmpty():
+        return small.limit(0).unionByName(
+            small.sparkSession.range(1).select(
+                *[
+                    (F.lit(0) if f.name.endswith("_n") else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in small.schema.fields
+                ]
+            )
+        )
+    return row
+
+
+def _grouping_id(columns: list[str], grouped: list[str]) -> int:
+    """Spark's grouping_id for a grouping set: a 1 bit for each column aggregated away,
+    the first column being the most significant bit."""
+    n = len(columns)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in grouped)
+
+
+def report_datasets_one_scan(lines: DataFrame, years: Iterable[int] | None = None) -> dict[str, DataFrame]:
+    """The BI report datasets from one grouping-sets aggregation of ``lines``.
+
+    Equal to ``reports.report_datasets``, which runs one aggregation per dataset; here
+    the serving table is read once, each line is expanded once per grouping set and
+    aggregated map-side, and the small result is checkpointed and split. Segment
+    shares take their denominator from the overall grouping set of the same result.
+    """
+    if years is not None:
+        lines = reports.slice_years(lines, years)
+    keys = ["order_year", "order_month", "category", "sub_category", "region", "state", "segment"]
+    keyed = lines.select(
+        F.year("order_date").cast("int").alias("order_year"),
+        F.month("order_date").cast("int").alias("order_month"),
+        "category", "sub_category", "region", "state", "segment",
+        "sales", "profit", "discount", ship_days().alias("_days"),
+    )
+    sets = {
+        "kpi_cards": [],
+        "monthly_trend": ["order_year", "order_month"],
+        "subcategory_profit": ["category", "sub_category"],
+        "geography_region": ["region"],
+        "geography_state": ["state"],
+        "segment_share": ["segment"],
+    }
+    agg = keyed.groupingSets(list(sets.values()), *keys).agg(
+        F.grouping_id().alias("_gid"),
+        exact_sum("sales").alias("_revenue"),
+        exact_sum("profit").alias("_profit"),
+        exact_sum("discount").alias("_discount_sum"),
+        F.count("discount").alias("_discount_n"),
+        F.sum("_days").cast("decimal(28,0)").alias("_days_sum"),
+        F.count("_days").alias("_days_n"),
+    )
+    small = cut_lineage(agg)
+    part = {name: small.where(F.col("_gid") == _grouping_id(keys, cols)) for name, cols in sets.items()}
+    part["kpi_cards"] = _overall(small, _grouping_id(keys, []))
+    revenue, profit = F.col("_revenue"), F.col("_profit")
+    margin = ratio_pct(profit, revenue)
+    discount = ratio_pct(F.col("_discount_sum"), F.col("_discount_n"))
+    total = part["kpi_cards"].agg(F.max("_revenue")).scalar()
+
+    def geography(name, level):
+        return part[name].select(
+            F.col(level).alias("location"),
+            money(revenue).alias("total_revenue"),
+            money(profit).alias("total_profit"),
+            margin.alias("profit_margin_pct"),
+            discount.alias("avg_discount_pct"),
+        ).orderBy(F.col("total_revenue").desc(), "location")
+
+    return {
+        "kpi_cards": part["kpi_cards"].select(
+            round_away(revenue, 0).alias("total_revenue"),
+            round_away(profit, 0).alias("total_profit"),
+            ratio_pct(profit, revenue, 1).alias("profit_margin_pct"),
+            round_away(F.try_divide(F.col("_days_sum"), F.col("_days_n")), 1).alias("avg_ship_days"),
+        ),
+        "monthly_trend": part["monthly_trend"].select(
+            "order_year",
+            "order_month",
+            money(revenue).alias("total_revenue"),
+            money(profit).alias("total_profit"),
+            F.coalesce(profit < 0, F.lit(False)).alias("is_loss_month"),
+        ).orderBy("order_year", "order_month"),
+        "subcategory_profit": part["subcategory_profit"].select(
+            "category", "sub_category", money(profit).alias("total_profit")
+        ).orderBy(F.col("total_profit").desc(), "category", "sub_category"),
+        "geography_region": geography("geography_region", "region"),
+        "geography_state": geography("geography_state", "state"),
+        "segment_share": part["segment_share"].select(
+            "segment",
+            money(revenue).alias("total_revenue"),
+            ratio_pct(revenue, total).alias("revenue_share_pct"),
+        ).orderBy(F.col("total_revenue").desc(), "segment"),
+    }
+
+
 def write_datasets(spark: SparkSession, datasets: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each dataset as Parquet under ``out_dir/<name>`` (overwriting) and return
     (dataset, path, rows) as read back."""
@@ -98,9 +203,10 @@ def dashboard_refresh(lines: DataFrame, out_dir: str) -> DataFrame:
 
 
 def bi_report_refresh(lines: DataFrame, out_dir: str, years: Iterable[int] | None = None) -> DataFrame:
-    """Write the BI report datasets, restricted to ``years`` when given (the filter is
-    applied before every aggregation; on the serving table it prunes partitions)."""
-    return write_datasets(lines.sparkSession, reports.report_datasets(lines, years), out_dir)
+    """Write the BI report datasets from one read of ``lines``, restricted to ``years``
+    when given (the filter is applied before the aggregation; on the serving table it
+    prunes partitions)."""
+    return write_datasets(lines.sparkSession, report_datasets_one_scan(lines, years), out_dir)
 
 
 def run_sql(lines: DataFrame, statement: str, view: str = "sales") -> DataFrame:

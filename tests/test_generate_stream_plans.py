@@ -182,3 +182,13 @@ def test_dashboard_datasets_agree_with_single_queries(spark, sf):
     singles = dashboard.dashboard_datasets(lines)
     for name in singles:
         assert sorted(map(repr, one_scan[name].collect())) == sorted(map(repr, singles[name].collect())), name
+
+
+def test_report_datasets_agree_with_single_queries(spark, sf):
+    lines = read_order_lines(spark, sf)
+    for years in (None, [2023, 2024], [1900]):
+        one_scan = refresh.report_datasets_one_scan(lines, years)
+        singles = reports.report_datasets(lines, years)
+        assert set(one_scan) == set(singles)
+        for name in singles:
+            assert sorted(map(repr, one_scan[name].collect())) == sorted(map(repr, singles[name].collect())), name
