@@ -58,3 +58,14 @@ def test_missing_tokens_match_exactly(spark):
     df = spark.createDataFrame([("NA",), (" NA",), ("na",), ("",), (None,), ("#N/A N/A",)], "v string")
     got = [r[0] for r in df.select(parsing.null_tokens("v")).collect()]
     assert got == [None, " NA", "na", None, None, None]
+
+
+def test_session_tuning_scales_with_input():
+    from salesmart import session
+
+    assert session.shuffle_partitions_for(10) == session.MIN_SHUFFLE_PARTITIONS
+    assert session.shuffle_partitions_for(10 * 1024**4) == 10 * 1024**4 // session.TARGET_PARTITION_BYTES
+    assert session.shuffle_partitions_for(100 * 1024**4) == session.MAX_SHUFFLE_PARTITIONS
+    settings = session.tuning_for_input(10 * 1024**3)
+    assert settings["spark.sql.shuffle.partitions"] == "80"
+    assert settings["spark.sql.adaptive.skewJoin.enabled"] == "true"
