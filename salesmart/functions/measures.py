@@ -1,9 +1,12 @@
 """Shared business measures and rounding rules.
 
-Money columns arrive as doubles holding at most a few decimal places. Summing doubles
+Money columns arrive as doubles holding at most four decimal places. Summing doubles
 across a cluster gives results that depend on the order of addition, so every sum here
-is taken over ``decimal(18,4)`` values: the partial sums computed before a shuffle and
-the final merge are then exact and independent of partitioning.
+is exact: each value is split into whole units and ten-thousandths, both parts are
+summed as 64-bit integers, and the two sums are combined once as a decimal. The partial
+sums computed before a shuffle and the final merge are then exact and independent of
+partitioning, and the aggregation keeps fixed-width buffers (a decimal(28,4) buffer
+would make Spark use arbitrary-precision arithmetic per row, several times slower).
 
 Two rounding rules are used:
 
@@ -19,8 +22,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Exact representation for money and fraction columns before summation.
-MONEY = DecimalType(18, 4)
+# Money and fraction columns are summed in ten-thousandths (four decimal places).
+_PARTS = 10_000
 
 
 def col_of(c: str | Column) -> Column:
@@ -28,8 +31,18 @@ def col_of(c: str | Column) -> Column:
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Exact (decimal) sum of a money column; null when no non-null values."""
-    return F.sum(col_of(c).cast(MONEY))
+    """Exact sum of a money column as a decimal; null when it has no non-null values.
+
+    Values are taken to four decimal places (as a cast to ``decimal(18,4)`` would).
+    Whole units sum without overflow up to 9.2e18; the ten-thousandths (0..10000 per
+    row) up to 9.2e14 rows.
+    """
+    x = col_of(c).cast("double")
+    whole = F.floor(x)
+    parts = F.rint((x - whole) * F.lit(float(_PARTS))).cast("bigint")
+    return F.sum(whole).cast(DecimalType(34, 4)) + F.sum(parts).cast(DecimalType(34, 0)) * F.lit(
+        "0.0001"
+    ).cast(DecimalType(5, 4))
 
 
 def round_away(x: Column, places: int) -> Column:
