@@ -67,10 +67,10 @@ _MAX_DOUBLE = 1.7976931348623157e308
 
 
 def number_from_stripped(t: Column) -> Column:
-    """Double value of already stripped numeric text; junk and infinities give null.
+    """Double value of already stripped numeric text; junk gives null.
 
-    The pattern rejects the words 'inf' and 'nan'; infinity can only come from an
-    exponent overflow, which the cast to a bounded decimal-free range check removes.
+    The pattern rejects the words 'inf' and 'nan'; an exponent overflow ('1e999') still
+    reads as infinity, which ``finite`` removes.
     """
     return F.when(t.rlike(NUMBER), F.nanvl(t.try_cast("double"), F.lit(None)))
 

@@ -41,14 +41,11 @@ from salesmart.functions.parsing import (
 )
 from salesmart.functions.rows import replicate
 from salesmart.operators.features import derive_columns
-from salesmart.sources.tables import CLEANED_COLUMNS, ORDER_LINE_COLUMNS, RAW_EXPORT_COLUMNS
+from salesmart.sources.tables import CLEANED_COLUMNS, RAW_EXPORT_COLUMNS
 
 DATE_COLUMNS = ("order_date", "ship_date")
 NUMERIC_COLUMNS = ("row_id", "sales", "quantity", "discount", "profit")
 CRITICAL_COLUMNS = ("order_id", "sales", "profit", "quantity")
-TEXT_COLUMNS = tuple(
-    c for c in ORDER_LINE_COLUMNS if c not in DATE_COLUMNS and c not in NUMERIC_COLUMNS
-)
 
 
 # --------------------------------------------------------------------------- steps
