@@ -66,3 +66,17 @@ def with_row_index(df: DataFrame, order_cols: list[str], name: str = "row_index"
     return numbered.join(F.broadcast(offsets), "_range").withColumn(
         name, (F.col("_offset") + F.col("_n") - 1).cast("bigint")
     ).drop("_range", "_n", "_offset")
+
+
+def spread_if_underpartitioned(df: DataFrame) -> DataFrame:
+    """Redistribute ``df`` round-robin over the cluster's cores when it arrives in fewer
+    partitions than there are cores (a small input in one file or row group), so the
+    CPU-heavy steps that follow run in parallel. A large input already has more splits
+    than cores and is returned unchanged; streaming inputs are never touched.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

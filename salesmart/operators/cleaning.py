@@ -39,7 +39,7 @@ from salesmart.functions.parsing import (
     strip_space,
     whole_number,
 )
-from salesmart.functions.rows import replicate
+from salesmart.functions.rows import replicate, spread_if_underpartitioned
 from salesmart.operators.features import derive_columns
 from salesmart.sources.tables import CLEANED_COLUMNS, RAW_EXPORT_COLUMNS
 
@@ -139,6 +139,8 @@ def keyed_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """
     kept = [F.col(f"_r_{c}") for c in RAW_EXPORT_COLUMNS] if keep_raw else []
     delivered = [F.col(c).alias(f"_r_{c}") for c in RAW_EXPORT_COLUMNS] if keep_raw else []
+    # Parsing is the CPU-heavy part of cleaning; spread a small single-file export first.
+    raw = spread_if_underpartitioned(raw.select(*RAW_EXPORT_COLUMNS))
     stage1 = raw.select(
         *[
             (F.col(c) if c == "loaded_at" else null_tokens(c)).alias(_key_name(c))
