@@ -112,3 +112,46 @@ def normalize_postal(c: str | Column) -> Column:
         .when(c.rlike(POSTAL_NUMBER), no_leading)
         .otherwise(c)
     )
+
+
+# DuckDB fragments stating the same rules, used by the SQL statements that sit beside
+# the operators as their independent check.
+MISSING_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+
+def sql_token_null(c: str) -> str:
+    return f"CASE WHEN {c} IN ({MISSING_TOKENS_SQL}) THEN NULL ELSE {c} END"
+
+
+def sql_is_missing(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN ({MISSING_TOKENS_SQL}))"
+
+
+def sql_parse_date(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN try_strptime({c}, '%m/%d/%Y')::DATE "
+        f"WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+        f"THEN try_strptime({c}, '%Y-%m-%d')::DATE END"
+    )
+
+
+def sql_parse_number(c: str) -> str:
+    t = rf"regexp_replace({c}, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+        f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END"
+    )
+
+
+def sql_whole(x: str) -> str:
+    return f"CASE WHEN {x} = floor({x}) AND abs({x}) < 9.2e18 THEN ({x})::BIGINT END"
+
+
+def sql_normalize_postal(c: str) -> str:
+    return (
+        f"CASE WHEN {sql_is_missing(c)} THEN '0' "
+        f"WHEN regexp_full_match({c}, '[0-9]+([.]0*)?') "
+        f"THEN coalesce(nullif(ltrim(regexp_extract({c}, '^[0-9]+'), '0'), ''), '0') "
+        f"ELSE {c} END"
+    )

@@ -29,13 +29,19 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.names import clean_names
 from salesmart.functions.parsing import (
+    finite,
     is_missing,
     normalize_postal,
-    finite,
     null_tokens,
     number_from_stripped,
     parse_export_date,
     parse_number,
+    sql_is_missing,
+    sql_normalize_postal,
+    sql_parse_date,
+    sql_parse_number,
+    sql_token_null,
+    sql_whole,
     strip_space,
     whole_number,
 )
@@ -67,6 +73,11 @@ def read_raw_export(raw: DataFrame) -> DataFrame:
     return raw.select(*exprs)
 
 
+READ_RAW_EXPORT_SQL = "SELECT " + ", ".join(
+    "loaded_at" if c == "loaded_at" else f"{sql_token_null(c)} AS {c}" for c in RAW_EXPORT_COLUMNS
+) + " FROM raw_order_lines"
+
+
 def parse_dates(raw: DataFrame) -> DataFrame:
     """Parsed order and ship dates beside the texts they came from."""
     return raw.select(
@@ -79,11 +90,21 @@ def parse_dates(raw: DataFrame) -> DataFrame:
     )
 
 
+PARSE_DATES_SQL = f"""
+SELECT export_file, row_id, order_date AS raw_order_date, ship_date AS raw_ship_date,
+       {sql_parse_date("order_date")} AS order_date, {sql_parse_date("ship_date")} AS ship_date
+FROM raw_order_lines
+"""
+
+
 def drop_duplicate_rows(raw: DataFrame) -> DataFrame:
     """One row per distinct row over every column, compared as exact text."""
     return raw.dropDuplicates()
 
 
+DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM raw_order_lines"
+
+
 def drop_missing_critical(raw: DataFrame) -> DataFrame:
     """Rows whose order id, sales, profit and quantity are all present (not null and not
     a missing token); values unchanged."""
@@ -93,6 +114,11 @@ def drop_missing_critical(raw: DataFrame) -> DataFrame:
     return raw.where(present)
 
 
+DROP_MISSING_CRITICAL_SQL = "SELECT * FROM raw_order_lines WHERE " + " AND ".join(
+    f"NOT {sql_is_missing(c)}" for c in CRITICAL_COLUMNS
+)
+
+
 def normalize_postal_code(raw: DataFrame) -> DataFrame:
     """Normalised postal code beside the delivered text."""
     return raw.select(
@@ -103,6 +129,13 @@ def normalize_postal_code(raw: DataFrame) -> DataFrame:
     )
 
 
+NORMALIZE_POSTAL_CODE_SQL = f"""
+SELECT export_file, row_id, postal_code AS raw_postal_code,
+       {sql_normalize_postal("postal_code")} AS postal_code
+FROM raw_order_lines
+"""
+
+
 def coerce_numeric(raw: DataFrame) -> DataFrame:
     """Numbers from the sales, quantity, discount and profit texts; junk becomes null."""
     return raw.select(
@@ -119,6 +152,17 @@ def coerce_numeric(raw: DataFrame) -> DataFrame:
     )
 
 
+COERCE_NUMERIC_SQL = f"""
+SELECT export_file, row_id, sales AS raw_sales, quantity AS raw_quantity,
+       discount AS raw_discount, profit AS raw_profit,
+       {sql_parse_number("sales")} AS sales,
+       {sql_whole(sql_parse_number("quantity"))} AS quantity,
+       {sql_parse_number("discount")} AS discount,
+       {sql_parse_number("profit")} AS profit
+FROM raw_order_lines
+"""
+
+
 # --------------------------------------------------------------------------- keyed form
 
 

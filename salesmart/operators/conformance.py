@@ -73,3 +73,40 @@ def geography_conformance(lines: DataFrame, geography: DataFrame) -> DataFrame:
     return lines.select("row_id", "region", "state", "city").join(
         places, ["region", "state", "city"], "left_anti"
     ).select("row_id", "region", "state", "city")
+
+
+LEAD_TIME_CONFORMANCE_SQL = """
+WITH j AS (
+  SELECT l.row_id, l.order_id, l.ship_mode, (l.ship_date - l.order_date)::INTEGER AS order_to_ship_days,
+         m.ship_mode AS known, m.min_days, m.max_days
+  FROM order_lines l LEFT JOIN ship_modes m ON l.ship_mode = m.ship_mode)
+SELECT row_id, order_id, ship_mode, order_to_ship_days,
+       CASE WHEN known IS NULL THEN 'unknown_mode'
+            WHEN order_to_ship_days IS NULL THEN 'missing_date'
+            WHEN order_to_ship_days < min_days THEN 'too_fast'
+            WHEN order_to_ship_days > max_days THEN 'too_slow' END AS reason
+FROM j
+WHERE known IS NULL OR order_to_ship_days IS NULL
+   OR order_to_ship_days < min_days OR order_to_ship_days > max_days
+"""
+
+CATALOG_CONFORMANCE_SQL = """
+SELECT l.row_id, l.product_id,
+       CASE WHEN c.product_id IS NULL THEN ['product_id']
+            ELSE list_filter([
+              CASE WHEN l.product_name IS DISTINCT FROM c.product_name THEN 'product_name' END,
+              CASE WHEN l.category IS DISTINCT FROM c.category THEN 'category' END,
+              CASE WHEN l.sub_category IS DISTINCT FROM c.sub_category THEN 'sub_category' END],
+              lambda x: x IS NOT NULL) END AS mismatched_columns
+FROM order_lines l LEFT JOIN product_catalog c ON l.product_id = c.product_id
+WHERE c.product_id IS NULL
+   OR l.product_name IS DISTINCT FROM c.product_name
+   OR l.category IS DISTINCT FROM c.category
+   OR l.sub_category IS DISTINCT FROM c.sub_category
+"""
+
+GEOGRAPHY_CONFORMANCE_SQL = """
+SELECT row_id, region, state, city FROM order_lines l
+WHERE NOT EXISTS (SELECT 1 FROM geography g
+                  WHERE g.region = l.region AND g.state = l.state AND g.city = l.city)
+"""

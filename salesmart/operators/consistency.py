@@ -115,3 +115,25 @@ def customer_attribute_consistency(raw: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.when(F.col("kind") == "name", F.col("value")))).alias("names"),
         F.array_sort(F.collect_list(F.when(F.col("kind") == "segment", F.col("value")))).alias("segments"),
     )
+
+
+ORDER_HEADER_CONSISTENCY_SQL = """
+SELECT order_id, count(*)::BIGINT AS lines,
+       list_filter([
+         CASE WHEN count(DISTINCT order_date) + max(CASE WHEN order_date IS NULL THEN 1 ELSE 0 END) > 1 THEN 'order_date' END,
+         CASE WHEN count(DISTINCT ship_date) + max(CASE WHEN ship_date IS NULL THEN 1 ELSE 0 END) > 1 THEN 'ship_date' END,
+         CASE WHEN count(DISTINCT ship_mode) + max(CASE WHEN ship_mode IS NULL THEN 1 ELSE 0 END) > 1 THEN 'ship_mode' END,
+         CASE WHEN count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) > 1 THEN 'customer_id' END,
+         CASE WHEN count(DISTINCT customer_name) + max(CASE WHEN customer_name IS NULL THEN 1 ELSE 0 END) > 1 THEN 'customer_name' END,
+         CASE WHEN count(DISTINCT segment) + max(CASE WHEN segment IS NULL THEN 1 ELSE 0 END) > 1 THEN 'segment' END,
+         CASE WHEN count(DISTINCT country) + max(CASE WHEN country IS NULL THEN 1 ELSE 0 END) > 1 THEN 'country' END,
+         CASE WHEN count(DISTINCT city) + max(CASE WHEN city IS NULL THEN 1 ELSE 0 END) > 1 THEN 'city' END,
+         CASE WHEN count(DISTINCT state) + max(CASE WHEN state IS NULL THEN 1 ELSE 0 END) > 1 THEN 'state' END,
+         CASE WHEN count(DISTINCT postal_code) + max(CASE WHEN postal_code IS NULL THEN 1 ELSE 0 END) > 1 THEN 'postal_code' END,
+         CASE WHEN count(DISTINCT region) + max(CASE WHEN region IS NULL THEN 1 ELSE 0 END) > 1 THEN 'region' END],
+         lambda x: x IS NOT NULL) AS conflicting_columns
+FROM order_lines
+WHERE order_id IS NOT NULL
+GROUP BY order_id
+HAVING len(conflicting_columns) > 0
+"""

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.parsing import is_missing, null_tokens, parse_export_date
+from salesmart.functions.parsing import (
+    is_missing,
+    null_tokens,
+    parse_export_date,
+    sql_is_missing,
+    sql_parse_date,
+    sql_token_null,
+)
 
 
 def arrival_day(loaded_at: str = "loaded_at") -> Column:
@@ -41,3 +48,28 @@ def late_arrival_report(raw: DataFrame, late_days: int = 30) -> DataFrame:
         F.count_if(F.col("_delay") > late_days).alias("late_lines"),
         F.max("_delay").cast("int").alias("max_delay_days"),
     ).orderBy("order_year", "order_month")
+
+
+EXPORT_FILE_SUMMARY_SQL = f"""
+SELECT export_file, count(*)::BIGINT AS rows,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       count(*) FILTER (WHERE ({sql_parse_date(sql_token_null("order_date"))}) IS NULL)::BIGINT
+           AS bad_order_dates,
+       count(*) FILTER (WHERE {sql_is_missing("order_id")})::BIGINT AS missing_order_ids,
+       count(DISTINCT ({sql_token_null("row_id")}))::BIGINT AS distinct_row_ids
+FROM raw_order_lines
+GROUP BY 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH d AS (
+  SELECT {sql_parse_date(sql_token_null("order_date"))} AS od,
+         (loaded_at AT TIME ZONE 'UTC')::DATE AS arrival
+  FROM raw_order_lines)
+SELECT year(od)::INTEGER AS order_year, month(od)::INTEGER AS order_month,
+       count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE arrival - od > 30)::BIGINT AS late_lines,
+       max(arrival - od)::INTEGER AS max_delay_days
+FROM d
+GROUP BY 1, 2
+"""

@@ -3,6 +3,7 @@ DuckDB connection with every table of a data folder registered as a view."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -72,12 +73,21 @@ def _norm(v):
     return v
 
 
+def _plain(v):
+    """Comparable form: time-zone-aware instants as naive UTC, lists as tuples."""
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(_plain(x) for x in v)
+    return v
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
+    return [tuple(_plain(v) for v in r) for r in df.collect()]
 
 
 def rows_of_duck(con, sql: str) -> list[tuple]:
-    return [tuple(r) for r in con.execute(sql).fetchall()]
+    return [tuple(_plain(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
 def _close(a, b, tol: float) -> bool:
