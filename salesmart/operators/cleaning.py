@@ -46,7 +46,7 @@ from salesmart.functions.parsing import (
     whole_number,
 )
 from salesmart.functions.rows import replicate, spread_if_underpartitioned
-from salesmart.operators.features import derive_columns
+from salesmart.operators.features import DERIVED_SQL, derive_columns
 from salesmart.sources.tables import CLEANED_COLUMNS, RAW_EXPORT_COLUMNS
 
 DATE_COLUMNS = ("order_date", "ship_date")
@@ -376,3 +376,68 @@ def quarantine_rejected_lines(raw: DataFrame) -> DataFrame:
     partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = replicate(per_reason, "_copies", partitions=partitions)
     return out.select(*[F.col(f"_r_{c}").alias(c) for c in RAW_EXPORT_COLUMNS], "reason")
+
+
+# --------------------------------------------------------------------------- statements
+# The whole cleaning stated in DuckDB SQL: each raw row in comparison form (numbers as
+# their value plus their text when they do not parse), kept once, filtered, typed.
+
+
+def _keyed_sql() -> str:
+    cols = []
+    for c in RAW_EXPORT_COLUMNS:
+        if c == "loaded_at":
+            cols.append("loaded_at")
+        elif c in DATE_COLUMNS:
+            cols.append(f"{sql_parse_date(sql_token_null(c))} AS {c}")
+        elif c in NUMERIC_COLUMNS:
+            value = sql_parse_number(sql_token_null(c))
+            cols.append(f"{value} AS {c}__v")
+            cols.append(f"CASE WHEN ({value}) IS NULL THEN {sql_token_null(c)} END AS {c}__t")
+        else:
+            cols.append(f"{sql_token_null(c)} AS {c}")
+    return "SELECT " + ",\n       ".join(cols) + "\nFROM raw_order_lines"
+
+
+def _sql_missing(c: str) -> str:
+    if c in NUMERIC_COLUMNS:
+        return f"({c}__v IS NULL AND {c}__t IS NULL)"
+    return f"({c} IS NULL)"
+
+
+_SQL_CRITICAL_MISSING = "(" + " OR ".join(_sql_missing(c) for c in CRITICAL_COLUMNS) + ")"
+KEYED_ROWS_SQL = _keyed_sql()
+
+CLEAN_RAW_EXPORT_SQL = f"""
+WITH keyed AS ({KEYED_ROWS_SQL}),
+kept AS (SELECT DISTINCT * FROM keyed WHERE NOT {_SQL_CRITICAL_MISSING}),
+typed AS (
+  SELECT export_file, loaded_at, {sql_whole("row_id__v")} AS row_id, order_id, order_date, ship_date,
+         ship_mode, customer_id, customer_name, segment, country, city, state,
+         {sql_normalize_postal("postal_code")} AS postal_code, region, product_id, category,
+         sub_category, product_name, sales__v AS sales, {sql_whole("quantity__v")} AS quantity,
+         discount__v AS discount, profit__v AS profit
+  FROM kept)
+SELECT *, {DERIVED_SQL} FROM typed
+"""
+
+CLEANING_AUDIT_SQL = f"""
+WITH keyed AS ({KEYED_ROWS_SQL}),
+g AS (SELECT *, count(*) AS copies FROM keyed GROUP BY ALL)
+SELECT coalesce(sum(copies), 0)::BIGINT AS rows_in,
+       coalesce(sum(copies) FILTER (WHERE order_date IS NULL), 0)::BIGINT AS null_order_dates,
+       coalesce(sum(copies) FILTER (WHERE ship_date IS NULL), 0)::BIGINT AS null_ship_dates,
+       coalesce(sum(copies - 1), 0)::BIGINT AS duplicates_removed,
+       count(*) FILTER (WHERE {_SQL_CRITICAL_MISSING})::BIGINT AS rows_dropped,
+       count(*) FILTER (WHERE NOT {_SQL_CRITICAL_MISSING})::BIGINT AS rows_out
+FROM g
+"""
+
+NULL_AUDIT_SQL = f"""
+WITH keyed AS ({KEYED_ROWS_SQL}),
+d AS (SELECT DISTINCT * FROM keyed),
+counts AS (SELECT {", ".join(f"count(*) FILTER (WHERE {_sql_missing(c)}) AS {c}" for c in RAW_EXPORT_COLUMNS)} FROM d)
+SELECT column_name, null_count::BIGINT AS null_count
+FROM (UNPIVOT counts ON {", ".join(RAW_EXPORT_COLUMNS)} INTO NAME column_name VALUE null_count)
+WHERE null_count > 0
+"""

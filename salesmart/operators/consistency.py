@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from salesmart.functions.parsing import null_tokens
+from salesmart.functions.parsing import null_tokens, sql_token_null
 
 HEADER_FIELDS = (
     "order_date",
@@ -137,3 +137,18 @@ WHERE order_id IS NOT NULL
 GROUP BY order_id
 HAVING len(conflicting_columns) > 0
 """
+
+
+CUSTOMER_ATTRIBUTE_CONSISTENCY_SQL = f"""
+WITH b AS (
+  SELECT {sql_token_null("customer_id")} AS customer_id,
+         nfc_normalize({sql_token_null("customer_name")}) AS name,
+         {sql_token_null("segment")} AS segment
+  FROM raw_order_lines),
+f AS (
+  SELECT customer_id,
+         coalesce(list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)), []) AS names,
+         coalesce(list_sort(list(DISTINCT segment) FILTER (WHERE segment IS NOT NULL)), []) AS segments
+  FROM b WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, names, segments FROM f WHERE len(names) > 1 OR len(segments) > 1
+"""

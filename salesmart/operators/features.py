@@ -43,11 +43,8 @@ def profit_margin_expr():
     return derived_columns()["profit_margin"]
 
 
-# The same columns stated in DuckDB SQL over the fact table.
-DERIVE_COLUMNS_SQL = """
-SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment,
-       country, city, state, postal_code, region, product_id, category, sub_category,
-       product_name, sales, quantity, discount, profit,
+# The seven derived columns as DuckDB expressions over the typed export columns.
+DERIVED_SQL = """
        CASE WHEN sales = 0 OR sales IS NULL THEN NULL
             ELSE round_even(profit / sales * 10000, 0) / 10000 + 0.0 END AS profit_margin,
        (ship_date - order_date)::INTEGER AS order_to_ship_days,
@@ -56,5 +53,12 @@ SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer
        strftime(order_date, '%b %Y') AS order_month_name,
        CASE WHEN quantity = 0 OR quantity IS NULL THEN NULL
             ELSE round_even(sales / quantity * 100, 0) / 100 + 0.0 END AS revenue_per_unit
+"""
+
+# The same columns stated in DuckDB SQL over the fact table.
+DERIVE_COLUMNS_SQL = f"""
+SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment,
+       country, city, state, postal_code, region, product_id, category, sub_category,
+       product_name, sales, quantity, discount, profit, {DERIVED_SQL}
 FROM order_lines
 """

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.cleaning import CLEAN_RAW_EXPORT_SQL
 from salesmart.sources.tables import CLEANED_COLUMNS
 
 KEY = "row_id"
@@ -106,3 +107,16 @@ def merge_audit(before: DataFrame | None, after: DataFrame) -> DataFrame:
         ).alias("rows_updated"),
         F.count_if(F.col("_new").isNull() & F.col("_old").isNotNull()).alias("rows_removed"),
     )
+
+
+# The merge of all cleaned rows stated in DuckDB SQL: the latest versions per row id,
+# kept when they agree.
+MERGE_CLEANED_SQL = f"""
+WITH c AS ({CLEAN_RAW_EXPORT_SQL}),
+latest AS (
+  SELECT * FROM c WHERE row_id IS NOT NULL
+  QUALIFY rank() OVER (PARTITION BY row_id ORDER BY loaded_at DESC, export_file DESC) = 1),
+d AS (SELECT DISTINCT * FROM latest)
+SELECT {", ".join(UPSERT_COLUMNS)} FROM d
+WHERE row_id IN (SELECT row_id FROM d GROUP BY row_id HAVING count(*) = 1)
+"""

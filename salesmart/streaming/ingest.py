@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.measures import exact_sum, money
 from salesmart.operators import cleaning
+from salesmart.operators.cleaning import CLEAN_RAW_EXPORT_SQL
 from salesmart.operators.features import derive_columns
 from salesmart.sources.tables import CLEANED_COLUMNS, RAW_EXPORT_SCHEMA
 
@@ -162,3 +163,12 @@ def start_monthly_revenue(spark: SparkSession, landing_dir: str, result_dir: str
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+# Monthly lines, revenue and profit of the cleaned rows, stated in DuckDB SQL.
+MONTHLY_REVENUE_SQL = f"""
+SELECT order_year, order_month, count(*)::BIGINT AS lines,
+       round(sum(sales::DECIMAL(18,4)), 2)::DOUBLE AS total_revenue,
+       round(sum(profit::DECIMAL(18,4)), 2)::DOUBLE AS total_profit
+FROM ({CLEAN_RAW_EXPORT_SQL}) GROUP BY 1, 2
+"""
