@@ -359,6 +359,17 @@ ORDER BY region, order_year
 """
 
 
+# The default statement's result in DuckDB's dialect.
+DEFAULT_SALES_DUCKDB_SQL = """
+SELECT region, year(order_date)::INTEGER AS order_year,
+       round(sum(sales::DECIMAL(18,4)), 2) AS revenue,
+       round(sum(profit::DECIMAL(18,4)), 2) AS profit,
+       round(sum(profit::DECIMAL(18,4)) * 100 / nullif(sum(sales::DECIMAL(18,4)), 0), 2) AS margin_pct
+FROM order_lines
+GROUP BY 1, 2
+"""
+
+
 def sql_over_sales(spark: SparkSession, data_dir: str, statement: str = DEFAULT_SALES_SQL) -> DataFrame:
     return refresh.run_sql(_lines(spark, data_dir), statement)
 

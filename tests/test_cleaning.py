@@ -6,9 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import duckdb
 import pytest
 
-from salesmart.functions.names import ColumnNameError, clean_name, clean_names
+from salesmart.functions.names import ColumnNameError, clean_name, clean_names, clean_names_sql
 from salesmart.operators import cleaning
 from salesmart.sources.tables import CLEANED_COLUMNS, RAW_EXPORT_SCHEMA, read_raw_order_lines
 from tests import cleaning_brute_force as bf
@@ -152,3 +153,12 @@ def test_column_names():
         clean_names(["A-B", "A B"])
     with pytest.raises(ColumnNameError, match="empty"):
         clean_names(["%%", "x"])
+
+
+def test_column_name_rule_in_sql_agrees():
+    # Made-up export headers in the forms exports use.
+    headers = ["Row ID", "Sub-Category", " Order  ID ", "Profit (%)", "City/Town", "A - B", "Sales"]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (" + ", ".join(f'"{h}" VARCHAR' for h in headers) + ")")
+    got = [r[2] for r in con.execute(clean_names_sql("t")).fetchall()]
+    assert got == [clean_name(h) for h in headers]
