@@ -441,3 +441,36 @@ SELECT column_name, null_count::BIGINT AS null_count
 FROM (UNPIVOT counts ON {", ".join(RAW_EXPORT_COLUMNS)} INTO NAME column_name VALUE null_count)
 WHERE null_count > 0
 """
+
+
+def _quarantine_sql() -> str:
+    keyed = KEYED_ROWS_SQL.replace(
+        "\nFROM raw_order_lines",
+        ",\n       " + ", ".join(f"{c} AS r__{c}" for c in RAW_EXPORT_COLUMNS) + "\nFROM raw_order_lines",
+    )
+    key_cols = []
+    for c in RAW_EXPORT_COLUMNS:
+        key_cols += [f"{c}__v", f"{c}__t"] if c in NUMERIC_COLUMNS else [c]
+    raw_cols = [f"r__{c}" for c in RAW_EXPORT_COLUMNS]
+    out_cols = ", ".join(f"r__{c} AS {c}" for c in RAW_EXPORT_COLUMNS)
+    return f"""
+WITH keyed AS ({keyed}),
+spellings AS (SELECT *, count(*) AS n FROM keyed GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(key_cols)}
+                               ORDER BY {", ".join(c + " NULLS FIRST" for c in raw_cols)}) = 1 AS is_kept
+  FROM spellings),
+emitted AS (
+  SELECT {", ".join(raw_cols)}, 'duplicate' AS reason, n - CASE WHEN is_kept THEN 1 ELSE 0 END AS copies
+  FROM ranked
+  UNION ALL
+  SELECT {", ".join(raw_cols)}, 'missing_critical' AS reason,
+         CASE WHEN is_kept AND {_SQL_CRITICAL_MISSING} THEN 1 ELSE 0 END AS copies
+  FROM ranked)
+SELECT {out_cols}, reason FROM (SELECT *, unnest(range(copies)) AS copy FROM emitted WHERE copies > 0)
+"""
+
+
+# Removed rows with their reason, in DuckDB SQL; the kept copy of a group of equal rows
+# is its smallest delivered spelling.
+QUARANTINE_REJECTED_LINES_SQL = _quarantine_sql()
