@@ -257,7 +257,9 @@ def clean_with_observations(raw: DataFrame, observe: bool = False):
     maps ``"input"``, ``"distinct"`` and ``"output"`` to Observations whose metrics are
     filled by the first action on ``cleaned`` (for example its write): input rows and
     null dates before duplicate removal, distinct rows, rows missing a critical value
-    and per-column null counts after it, and rows out. The counters cost no extra pass.
+    and per-column null counts after it, and rows out. The counters cost no extra pass,
+    but like all accumulator-based metrics they can count a re-executed map stage twice;
+    jobs that must report exact counters use ``cleaning_report`` instead.
     """
     keyed = keyed_rows(normalize_columns(raw))
     observations = {}
@@ -302,12 +304,18 @@ def audit_from_observations(observations) -> dict:
     return {"audit": audit, "null_counts": nulls}
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
-    """Counters of the cleaning step in one row.
+AUDIT_COUNTERS = (
+    "rows_in", "null_order_dates", "null_ship_dates", "duplicates_removed", "rows_dropped", "rows_out",
+)
+
+
+def cleaning_report(raw: DataFrame) -> DataFrame:
+    """One row: the cleaning counters and, per column, the nulls after duplicate removal.
 
     One aggregation by comparison key (copies counted map-side), then one global
     aggregation over the distinct rows. Null dates are counted before duplicates are
-    removed, so they count every copy.
+    removed, so they count every copy. Plain aggregation results are exact even when a
+    stage is re-executed after a lost executor (unlike accumulator-based metrics).
     """
     groups = keyed_rows(normalize_columns(raw)).groupBy(*KEY_COLUMNS).agg(
         F.count(F.lit(1)).alias("_copies")
@@ -315,36 +323,44 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     copies = F.col("_copies")
     zero = F.lit(0).cast("bigint")
     return groups.agg(
-        F.coalesce(F.sum(copies), zero).alias("rows_in"),
-        F.coalesce(F.sum(F.when(F.col("_k_order_date").isNull(), copies)), zero).alias(
+        F.coalesce(F.sum(copies), zero).cast("bigint").alias("rows_in"),
+        F.coalesce(F.sum(F.when(F.col("_k_order_date").isNull(), copies)), zero).cast("bigint").alias(
             "null_order_dates"
         ),
-        F.coalesce(F.sum(F.when(F.col("_k_ship_date").isNull(), copies)), zero).alias(
+        F.coalesce(F.sum(F.when(F.col("_k_ship_date").isNull(), copies)), zero).cast("bigint").alias(
             "null_ship_dates"
         ),
-        F.coalesce(F.sum(copies - 1), zero).alias("duplicates_removed"),
-        F.count_if(critical_missing()).alias("rows_dropped"),
-        F.count_if(~critical_missing()).alias("rows_out"),
-    ).select(*[F.col(c).cast("bigint") for c in (
-        "rows_in", "null_order_dates", "null_ship_dates", "duplicates_removed",
-        "rows_dropped", "rows_out",
-    )])
+        F.coalesce(F.sum(copies - 1), zero).cast("bigint").alias("duplicates_removed"),
+        F.count_if(critical_missing()).cast("bigint").alias("rows_dropped"),
+        F.count_if(~critical_missing()).cast("bigint").alias("rows_out"),
+        *[F.count_if(_key_missing(c)).cast("bigint").alias(f"null_{c}") for c in RAW_EXPORT_COLUMNS],
+    )
+
+
+def cleaning_audit(raw: DataFrame) -> DataFrame:
+    """Counters of the cleaning step in one row (see ``cleaning_report``)."""
+    return cleaning_report(raw).select(*AUDIT_COUNTERS)
 
 
 def null_audit(raw: DataFrame) -> DataFrame:
     """Null count per column after missing tokens, date parsing and duplicate removal
     (before critical rows are dropped and before numbers are converted); only columns
     that have nulls are listed."""
-    distinct = keyed_rows(normalize_columns(raw)).dropDuplicates()
-    counts = distinct.agg(
-        *[F.count_if(_key_missing(c)).alias(c) for c in RAW_EXPORT_COLUMNS]
-    )
+    counts = cleaning_report(raw).select(*[F.col(f"null_{c}").alias(c) for c in RAW_EXPORT_COLUMNS])
     long = counts.unpivot([], list(RAW_EXPORT_COLUMNS), "column_name", "null_count")
     return long.where(F.col("null_count") > 0).select(
         "column_name", F.col("null_count").cast("bigint")
     )
 
 
+def report_from_row(row) -> dict:
+    """The audit counters and the non-zero null counts of a collected report row."""
+    values = row.asDict()
+    audit = {c: values[c] for c in AUDIT_COUNTERS}
+    nulls = {c: values[f"null_{c}"] for c in RAW_EXPORT_COLUMNS if values[f"null_{c}"] > 0}
+    return {"audit": audit, "null_counts": nulls}
+
+
 def quarantine_rejected_lines(raw: DataFrame) -> DataFrame:
     """Every raw row the cleaning removes, as delivered, with the reason.
 

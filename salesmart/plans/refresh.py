@@ -223,8 +223,8 @@ def upsert_job(updates: DataFrame, out_dir: str, current_path: str | None = None
     """Merge ``updates`` into the serving table at ``current_path`` (none: empty).
 
     Writes the merged table to a new folder (never over the table being read), the
-    conflicting versions and the rejected rows (no row id) beside it, and appends one
-    row to the load audit table with rows inserted, updated and removed.
+    conflicting versions and the rejected rows (no row id) beside it, and records one
+    row per merge in the load audit table with rows inserted, updated and removed.
     Returns the paths written.
     """
     spark = updates.sparkSession
@@ -241,7 +241,14 @@ def upsert_job(updates: DataFrame, out_dir: str, current_path: str | None = None
     audit = upsert.merge_audit(current, merged).select(
         F.lit(merge_id).alias("merge_id"), F.current_timestamp().alias("merged_at"), "*"
     )
-    audit.write.mode("append").parquet(_join(out_dir, "load_audit"))
+    # One partition per merge, replaced on a rerun of the same merge: a retried job
+    # leaves one audit row, not two.
+    (
+        audit.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("merge_id")
+        .parquet(_join(out_dir, "load_audit"))
+    )
     return {
         "table": table_path,
         "conflicts": new_conflicts,

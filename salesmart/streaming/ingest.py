@@ -9,7 +9,8 @@ streaming jobs read them under the declared raw schema:
   copies are removed across batches by streaming de-duplication on the comparison
   form; because copies share their ``loaded_at`` and rows arrive in that order, a
   watermark on ``loaded_at`` lets the de-duplication state expire instead of growing
-  forever. The audit counters of each batch are observed metrics in the query progress.
+  forever. The audit counters of each batch are observed metrics in the query progress
+  (monitoring figures: a batch replayed after a failure reports them again).
 
 * ``start_monthly_revenue``: the same cleaning, then a running aggregate per order
   month. Late rows (hundreds of days after their order date) still count: the

@@ -184,6 +184,9 @@ def test_upsert_job_writes_table_and_audit(spark, sf, scratch):
     first = refresh.upsert_job(cleaned, scratch, merge_id=1)
     second = refresh.upsert_job(cleaned, scratch, current_path=first["table"],
                                 conflicts_path=first["conflicts"], merge_id=2)
+    # A rerun of the same merge replaces its audit row.
+    refresh.upsert_job(cleaned, scratch, current_path=first["table"],
+                       conflicts_path=first["conflicts"], merge_id=2)
     audit = sorted(tuple(r) for r in spark.read.parquet(second["audit"]).select(
         "merge_id", "rows_inserted", "rows_updated", "rows_removed").collect())
     n = spark.read.parquet(first["table"]).count()
