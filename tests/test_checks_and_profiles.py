@@ -276,3 +276,20 @@ def test_arrival_day_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     day = df.select(monitoring.arrival_day()).collect()[0][0]
     assert day == dt.date(2024, 1, 1)
+
+
+def test_approx_distinct_within_five_percent(spark, ddir):
+    from salesmart.operators import analytics
+
+    got = {(r["order_year"], r["order_month"]): r for r in
+           analytics.approx_distinct_by_month(read_order_lines(spark, ddir)).collect()}
+    exact = rows_of_duck(duck_for(ddir), """
+        SELECT year(order_date)::INTEGER, month(order_date)::INTEGER, count(*),
+               count(DISTINCT order_id), count(DISTINCT customer_id)
+        FROM order_lines GROUP BY 1, 2""")
+    assert len(got) == len(exact)
+    for y, m, lines, orders, customers in exact:
+        r = got[(y, m)]
+        assert r["lines"] == lines
+        for est, true in ((r["approx_orders"], orders), (r["approx_customers"], customers)):
+            assert (est == 0) if true == 0 else abs(est - true) <= 0.05 * true
