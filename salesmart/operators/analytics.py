@@ -804,3 +804,92 @@ SELECT CASE WHEN discount >= 0 AND discount < 0.005 THEN 'none'
 FROM order_lines
 GROUP BY 1
 """
+
+
+def category_year_over_year(lines: DataFrame) -> DataFrame:
+    """Revenue and profit per category and order year, with revenue growth against the
+    category's previous calendar year (null when that year has no rows or no revenue).
+
+    The previous year is found by an equi-join of the yearly aggregates on the year
+    shifted by one; rows with a null order date are excluded.
+    """
+    yearly = (
+        lines.where(F.col("order_date").isNotNull())
+        .groupBy("category", _year().alias("order_year"))
+        .agg(exact_sum("sales").alias("_revenue"), exact_sum("profit").alias("_profit"))
+    )
+    previous = yearly.select(
+        F.col("category").alias("_prev_category"),
+        (F.col("order_year") + 1).alias("_prev_year"),
+        F.col("_revenue").alias("_previous"),
+    )
+    # Null-safe on the category, so rows without a category form a series of their own.
+    joined = yearly.join(
+        previous,
+        F.col("category").eqNullSafe(F.col("_prev_category")) & (F.col("order_year") == F.col("_prev_year")),
+        "left",
+    )
+    return joined.select(
+        "category",
+        "order_year",
+        money(F.col("_revenue")).alias("total_revenue"),
+        money(F.col("_profit")).alias("total_profit"),
+        money(F.col("_previous")).alias("previous_revenue"),
+        ratio_pct(F.col("_revenue") - F.col("_previous"), F.col("_previous")).alias("revenue_growth_pct"),
+    ).orderBy("category", "order_year")
+
+
+CATEGORY_YEAR_OVER_YEAR_SQL = """
+WITH y AS (
+  SELECT category, year(order_date)::INTEGER AS order_year,
+         sum(sales::DECIMAL(18,4)) AS r, sum(profit::DECIMAL(18,4)) AS p
+  FROM order_lines WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT y.category, y.order_year, round(y.r, 2)::DOUBLE AS total_revenue,
+       round(y.p, 2)::DOUBLE AS total_profit, round(prev.r, 2)::DOUBLE AS previous_revenue,
+       round((y.r - prev.r) * 100 / nullif(prev.r, 0), 2)::DOUBLE AS revenue_growth_pct
+FROM y LEFT JOIN y AS prev
+  ON prev.category IS NOT DISTINCT FROM y.category AND prev.order_year = y.order_year - 1
+"""
+
+
+def customer_repeat_rate(lines: DataFrame) -> DataFrame:
+    """Per segment and order year: customers, customers ordering in more than one
+    calendar month of that year, and their share.
+
+    Months per customer come from a distinct (segment, year, customer, month)
+    aggregation, so a customer with a large share of lines adds one row per month, not
+    one per line. Null customers and null dates are excluded.
+    """
+    months = (
+        lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("segment", _year().alias("order_year"), "customer_id")
+        .agg(F.count_distinct(_month()).alias("_months"))
+    )
+    return (
+        months.groupBy("segment", "order_year")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(F.col("_months") > 1).alias("repeat_customers"),
+        )
+        .select(
+            "segment",
+            "order_year",
+            "customers",
+            "repeat_customers",
+            ratio_pct(F.col("repeat_customers"), F.col("customers")).alias("repeat_rate_pct"),
+        )
+        .orderBy("segment", "order_year")
+    )
+
+
+CUSTOMER_REPEAT_RATE_SQL = """
+WITH m AS (
+  SELECT segment, year(order_date)::INTEGER AS order_year, customer_id,
+         count(DISTINCT month(order_date)) AS months
+  FROM order_lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT segment, order_year, count(*)::BIGINT AS customers,
+       count(*) FILTER (WHERE months > 1)::BIGINT AS repeat_customers,
+       round(count(*) FILTER (WHERE months > 1) * 100.0 / count(*), 2)::DOUBLE AS repeat_rate_pct
+FROM m GROUP BY 1, 2
+"""

@@ -129,6 +129,14 @@ def discount_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.discount_band_summary(_lines(spark, data_dir))
 
 
+def category_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.category_year_over_year(_lines(spark, data_dir))
+
+
+def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_repeat_rate(_lines(spark, data_dir))
+
+
 # Dashboard datasets -----------------------------------------------------------------
 
 

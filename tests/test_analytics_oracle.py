@@ -75,6 +75,8 @@ CASES = {
         analytics.STATE_PROFITABILITY_RANK_SQL,
     ),
     "discount_band_summary": (analytics.discount_band_summary, analytics.DISCOUNT_BAND_SUMMARY_SQL),
+    "category_year_over_year": (analytics.category_year_over_year, analytics.CATEGORY_YEAR_OVER_YEAR_SQL),
+    "customer_repeat_rate": (analytics.customer_repeat_rate, analytics.CUSTOMER_REPEAT_RATE_SQL),
     "dashboard_kpis": (dashboard.dashboard_kpis, dashboard.DASHBOARD_KPIS_SQL),
     "dashboard_monthly_sales": (
         dashboard.dashboard_monthly_sales,
