@@ -250,6 +250,22 @@ def clean_raw_export(raw: DataFrame) -> DataFrame:
     return clean_with_observations(raw)[0]
 
 
+def distinct_keyed(raw: DataFrame) -> DataFrame:
+    """One row per distinct raw row in comparison form, with its number of copies
+    (``_copies``). Copies are counted map-side, so many copies of one row cost one
+    partial row per input partition."""
+    return keyed_rows(normalize_columns(raw)).groupBy(*KEY_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+
+
+def cleaned_from_distinct(distinct: DataFrame) -> DataFrame:
+    """The cleaned table from ``distinct_keyed`` rows: critical rows dropped, values
+    typed, derived columns appended."""
+    kept = distinct.where(~critical_missing())
+    return derive_columns(kept.select(*typed_from_keys())).select(*CLEANED_COLUMNS)
+
+
 def clean_with_observations(raw: DataFrame, observe: bool = False):
     """The cleaning plan, optionally instrumented with ``Observation`` metrics.
 
@@ -317,9 +333,11 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
     removed, so they count every copy. Plain aggregation results are exact even when a
     stage is re-executed after a lost executor (unlike accumulator-based metrics).
     """
-    groups = keyed_rows(normalize_columns(raw)).groupBy(*KEY_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
+    return report_from_distinct(distinct_keyed(raw))
+
+
+def report_from_distinct(groups: DataFrame) -> DataFrame:
+    """``cleaning_report`` from ``distinct_keyed`` rows."""
     copies = F.col("_copies")
     zero = F.lit(0).cast("bigint")
     return groups.agg(
