@@ -64,7 +64,8 @@ def test_null_audit_matches_brute_force(spark, raw_dir, raw_rows):
 
 
 def _raw(spark, rows):
-    """Build raw export rows from dicts of the columns that matter."""
+    """Build raw export rows from dicts of the columns that matter (rows made up for
+    the tests)."""
     full = []
     for r in rows:
         base = {c: None for c in RAW_EXPORT_SCHEMA.fieldNames()}
