@@ -81,7 +81,15 @@ def test_generate_orders_and_lines_laws(spark, sf):
         assert customers[o["customer_id"]]["customer_name"] == o["customer_name"]
         assert 10000 <= int(o["postal_code"]) <= 99999
         assert "2019-01-01" <= o["order_date"].isoformat() <= "2022-12-31"
+    regions = {g[0] for g in geo}
+    for region in regions:
+        assert _within(sum(1 for o in orders if o["region"] == region), n, 1 / len(regions)), region
     lines = generate.generate_order_lines(orders_df, read_table(spark, sf, "product_catalog")).collect()
+    sizes: dict = {}
+    for r in lines:
+        sizes[r["order_id"]] = sizes.get(r["order_id"], 0) + 1
+    for k, w in enumerate(generate.LINES_PER_ORDER_WEIGHTS, start=1):
+        assert _within(sum(1 for v in sizes.values() if v == k), n, w), k
     weights = generate.LINES_PER_ORDER_WEIGHTS
     mean = sum((k + 1) * w for k, w in enumerate(weights))
     var = sum((k + 1) ** 2 * w for k, w in enumerate(weights)) - mean**2
@@ -96,6 +104,17 @@ def test_generate_orders_and_lines_laws(spark, sf):
         assert len({r["product_id"] for r in rows}) == len(rows)
         ids = [r["row_id"] for r in sorted(rows, key=lambda r: r["row_id"])]
         assert ids == sorted(set(ids))
+    # Revenue: unit price uniform in the product's range, quantity uniform 1-14, products
+    # uniform over the catalogue; within four deviations given the number of lines.
+    catalog = read_table(spark, sf, "product_catalog").collect()
+    mean_p = sum((c["min_price"] + c["max_price"]) / 2 for c in catalog) / len(catalog)
+    mean_p2 = sum((c["min_price"] ** 2 + c["min_price"] * c["max_price"] + c["max_price"] ** 2) / 3
+                  for c in catalog) / len(catalog)
+    mean_q, mean_q2 = 7.5, sum(q * q for q in range(1, 15)) / 14
+    mean_sales = mean_p * mean_q
+    var_sales = mean_p2 * mean_q2 - mean_sales**2
+    revenue = sum(r["sales"] for r in lines)
+    assert abs(revenue - len(lines) * mean_sales) <= 4 * math.sqrt(len(lines) * var_sales)
 
 
 # --------------------------------------------------------------------------- streaming
