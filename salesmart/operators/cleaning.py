@@ -16,8 +16,10 @@ Rules, in the order they apply:
 
 Duplicate removal is the one shuffle: rows are keyed by their comparison form and
 Spark aggregates map-side first, so many copies of one row collapse before the shuffle.
-The audit, null audit and quarantine side outputs are each one aggregation over the
-same comparison keys, so no counter costs an extra pass over the raw rows.
+The audit counters and null counts are one further aggregation over the distinct rows
+(``distinct_keyed``, which a job can materialise once and feed to both the cleaned
+table and the audit); the quarantine groups delivered spellings by comparison key and
+re-emits removed copies in chunks.
 """
 
 from __future__ import annotations
