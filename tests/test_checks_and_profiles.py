@@ -293,3 +293,16 @@ def test_approx_distinct_within_five_percent(spark, ddir):
         assert r["lines"] == lines
         for est, true in ((r["approx_orders"], orders), (r["approx_customers"], customers)):
             assert (est == 0) if true == 0 else abs(est - true) <= 0.05 * true
+
+
+def test_summary_statistics_single_and_empty_columns(spark):
+    # Made-up lines: one sale, no discounts at all.
+    df = spark.createDataFrame(
+        [(12.5, 2.5, 0.2, 3, None)],
+        "sales double, profit double, profit_margin double, order_to_ship_days int, discount double",
+    )
+    rows = {r["statistic"]: r for r in profiling.summary_statistics(df).collect()}
+    assert rows["count"]["sales"] == 1.0 and rows["std"]["sales"] is None
+    assert rows["50%"]["sales"] == 12.5 and rows["max"]["order_to_ship_days"] == 3.0
+    assert rows["count"]["discount"] == 0.0
+    assert all(rows[s]["discount"] is None for s in profiling.STATISTICS if s != "count")
