@@ -110,3 +110,47 @@ SELECT row_id, region, state, city FROM order_lines l
 WHERE NOT EXISTS (SELECT 1 FROM geography g
                   WHERE g.region = l.region AND g.state = l.state AND g.city = l.city)
 """
+
+
+# Sales are rounded to cents, so a unit price read back as sales / quantity may sit up
+# to half a cent outside the range it was drawn from.
+PRICE_TOLERANCE = 0.005
+
+
+def line_price_conformance(lines: DataFrame, catalog: DataFrame, tolerance: float = PRICE_TOLERANCE) -> DataFrame:
+    """Lines whose unit price (sales / quantity; discounts lower profit, not sales) lies
+    outside the catalogue's price range for their product, beyond ``tolerance``.
+
+    Lines with an unknown product, no sales or no positive quantity are not judged here
+    (``catalog_conformance`` reports unknown products).
+    """
+    cat = broadcast_if_small(
+        catalog.select(F.col("product_id").alias("_pid"), "min_price", "max_price")
+    )
+    priced = lines.where((F.col("quantity") > 0) & F.col("sales").isNotNull()).select(
+        "row_id", "product_id", (F.col("sales") / F.col("quantity")).alias("_unit")
+    ).join(cat, F.col("product_id") == F.col("_pid"))
+    reason = (
+        F.when(F.col("_unit") < F.col("min_price") - tolerance, F.lit("below_range"))
+        .when(F.col("_unit") > F.col("max_price") + tolerance, F.lit("above_range"))
+    )
+    return priced.select(
+        "row_id",
+        "product_id",
+        F.round(F.col("_unit"), 2).alias("unit_price"),
+        "min_price",
+        "max_price",
+        reason.alias("reason"),
+    ).where(F.col("reason").isNotNull())
+
+
+LINE_PRICE_CONFORMANCE_SQL = """
+WITH p AS (
+  SELECT l.row_id, l.product_id, l.sales / l.quantity AS unit, c.min_price, c.max_price
+  FROM order_lines l JOIN product_catalog c ON l.product_id = c.product_id
+  WHERE l.quantity > 0 AND l.sales IS NOT NULL)
+SELECT row_id, product_id, round(unit, 2) AS unit_price, min_price, max_price,
+       CASE WHEN unit < min_price - 0.005 THEN 'below_range' ELSE 'above_range' END AS reason
+FROM p
+WHERE unit < min_price - 0.005 OR unit > max_price + 0.005
+"""

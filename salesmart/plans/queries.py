@@ -352,6 +352,12 @@ def geography_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformance.geography_conformance(_lines(spark, data_dir), read_table(spark, data_dir, "geography"))
 
 
+def line_price_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conformance.line_price_conformance(
+        _lines(spark, data_dir), read_table(spark, data_dir, "product_catalog")
+    )
+
+
 # Order lines: SQL access and refresh jobs -------------------------------------------
 
 # Revenue, profit and margin per region and year, as an analyst would ask it in SQL.
