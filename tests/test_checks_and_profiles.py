@@ -312,7 +312,7 @@ def test_line_price_tolerance(spark):
     # Made-up lines against a made-up product priced 10.00 to 20.00.
     catalog = spark.createDataFrame([("P", 10.0, 20.0)], "product_id string, min_price double, max_price double")
     lines = spark.createDataFrame(
-        [(1, "P", 30.0, 3), (2, "P", 29.99, 3), (3, "P", 60.03, 3), (4, "P", 60.02, 3),
+        [(1, "P", 30.0, 3), (2, "P", 29.99, 3), (3, "P", 60.03, 3), (4, "P", 60.01, 3),
          (5, "P", 0.0, 2), (6, "P", 5.0, 0), (7, "X", 1.0, 1), (8, "P", None, 1)],
         "row_id long, product_id string, sales double, quantity long",
     )
