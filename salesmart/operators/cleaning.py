@@ -469,10 +469,14 @@ SELECT coalesce(sum(copies), 0)::BIGINT AS rows_in,
 FROM g
 """
 
+_NULL_COUNTS_SQL = ", ".join(
+    f"count(*) FILTER (WHERE {_sql_missing(c)}) AS {c}" for c in RAW_EXPORT_COLUMNS
+)
+
 NULL_AUDIT_SQL = f"""
 WITH keyed AS ({KEYED_ROWS_SQL}),
 d AS (SELECT DISTINCT * FROM keyed),
-counts AS (SELECT {", ".join(f"count(*) FILTER (WHERE {_sql_missing(c)}) AS {c}" for c in RAW_EXPORT_COLUMNS)} FROM d)
+counts AS (SELECT {_NULL_COUNTS_SQL} FROM d)
 SELECT column_name, null_count::BIGINT AS null_count
 FROM (UNPIVOT counts ON {", ".join(RAW_EXPORT_COLUMNS)} INTO NAME column_name VALUE null_count)
 WHERE null_count > 0

@@ -39,9 +39,9 @@ def lead_time_conformance(lines: DataFrame, ship_modes: DataFrame) -> DataFrame:
         .when(d < F.col("_min_days"), F.lit("too_fast"))
         .when(d > F.col("_max_days"), F.lit("too_slow"))
     )
-    return joined.select("row_id", "order_id", "ship_mode", "order_to_ship_days", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return joined.select(
+        "row_id", "order_id", "ship_mode", "order_to_ship_days", reason.alias("reason")
+    ).where(F.col("reason").isNotNull())
 
 
 def catalog_conformance(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -117,7 +117,8 @@ WHERE NOT EXISTS (SELECT 1 FROM geography g
 PRICE_TOLERANCE = 0.005
 
 
-def line_price_conformance(lines: DataFrame, catalog: DataFrame, tolerance: float = PRICE_TOLERANCE) -> DataFrame:
+def line_price_conformance(lines: DataFrame, catalog: DataFrame,
+                           tolerance: float = PRICE_TOLERANCE) -> DataFrame:
     """Lines whose unit price (sales / quantity; discounts lower profit, not sales) lies
     outside the catalogue's price range for their product, beyond ``tolerance``.
 

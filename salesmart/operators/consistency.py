@@ -67,9 +67,9 @@ def order_header_consistency(lines: DataFrame) -> DataFrame:
     names = F.filter(
         F.array(*[F.when(F.col(f"_c_{c}"), F.lit(c)) for c in HEADER_FIELDS]), lambda x: x.isNotNull()
     )
-    return grouped.select("order_id", F.col("lines").cast("bigint"), names.alias("conflicting_columns")).where(
-        F.size("conflicting_columns") > 0
-    )
+    return grouped.select(
+        "order_id", F.col("lines").cast("bigint"), names.alias("conflicting_columns")
+    ).where(F.size("conflicting_columns") > 0)
 
 
 @pandas_udf(StringType())
