@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.joins import broadcast_if_small
-from salesmart.functions.measures import ship_days
+from salesmart.functions.measures import ratio_pct, ship_days
 
 CATALOG_FIELDS = ("product_name", "category", "sub_category")
 
@@ -155,3 +155,49 @@ SELECT row_id, product_id, round(unit, 2) AS unit_price, min_price, max_price,
 FROM p
 WHERE unit < min_price - 0.005 OR unit > max_price + 0.005
 """
+
+
+def lead_time_breach_rate(lines: DataFrame, ship_modes: DataFrame) -> DataFrame:
+    """Per ship mode and order month: lines with both dates and a known mode, those
+    shipped faster or slower than the mode promises, and their share.
+
+    Lines with an unknown mode or a missing date are data problems rather than breaches
+    and are left to ``lead_time_conformance``. One broadcast join (size-checked) and one
+    grouped aggregation.
+    """
+    modes = broadcast_if_small(
+        ship_modes.select(F.col("ship_mode").alias("_mode"), "min_days", "max_days")
+    )
+    days = ship_days()
+    judged = lines.where(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()).select(
+        "ship_mode",
+        F.year("order_date").cast("int").alias("order_year"),
+        F.month("order_date").cast("int").alias("order_month"),
+        days.alias("_days"),
+    ).join(modes, F.col("ship_mode") == F.col("_mode"))
+    breach = (F.col("_days") < F.col("min_days")) | (F.col("_days") > F.col("max_days"))
+    return judged.groupBy("ship_mode", "order_year", "order_month").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(breach).alias("breaches")
+    ).select(
+        "ship_mode",
+        "order_year",
+        "order_month",
+        "lines",
+        "breaches",
+        ratio_pct(F.col("breaches"), F.col("lines")).alias("breach_rate_pct"),
+    ).orderBy("ship_mode", "order_year", "order_month")
+
+
+LEAD_TIME_BREACH_RATE_SQL = """
+WITH j AS (
+  SELECT l.ship_mode, year(l.order_date)::INTEGER AS order_year,
+         month(l.order_date)::INTEGER AS order_month, l.ship_date - l.order_date AS d,
+         m.min_days, m.max_days
+  FROM order_lines l JOIN ship_modes m ON l.ship_mode = m.ship_mode
+  WHERE l.order_date IS NOT NULL AND l.ship_date IS NOT NULL)
+SELECT ship_mode, order_year, order_month, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE d < min_days OR d > max_days)::BIGINT AS breaches,
+       round(count(*) FILTER (WHERE d < min_days OR d > max_days)::DECIMAL(38,6) * 100 / count(*), 2)::DOUBLE
+           AS breach_rate_pct
+FROM j GROUP BY 1, 2, 3
+"""

@@ -352,6 +352,10 @@ def geography_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformance.geography_conformance(_lines(spark, data_dir), read_table(spark, data_dir, "geography"))
 
 
+def lead_time_breach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conformance.lead_time_breach_rate(_lines(spark, data_dir), read_table(spark, data_dir, "ship_modes"))
+
+
 def line_price_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformance.line_price_conformance(
         _lines(spark, data_dir), read_table(spark, data_dir, "product_catalog")
