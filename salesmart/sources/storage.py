@@ -3,8 +3,8 @@
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``, which
 every executor can reach and which outlives any one executor. When the setting is
 absent on a local-mode session (a single machine, as in tests), a fresh temporary folder
-is used and recorded in the session so later jobs and ``checkpoint()`` share it. On a
-cluster the setting must be given.
+becomes the context's checkpoint folder, so later jobs and ``checkpoint()`` share it.
+On a cluster the setting must be given.
 """
 
 from __future__ import annotations
@@ -30,10 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; set it to a folder all executors share"
         )
-    local = tempfile.mkdtemp(prefix="salesmart-")
-    spark.conf.set(CHECKPOINT_CONF, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    # The setting itself cannot change at runtime; the context's checkpoint folder can.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_job_dir(spark: SparkSession, job: str) -> str:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.functions import joins, parsing, rows
+from salesmart.sources.storage import new_job_dir, shared_dir
 from salesmart.functions.measures import exact_sum, money, ratio_pct, round_even
 
 
@@ -69,3 +71,35 @@ def test_session_tuning_scales_with_input():
     settings = session.tuning_for_input(10 * 1024**3)
     assert settings["spark.sql.shuffle.partitions"] == "80"
     assert settings["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+class _FakeContext:
+    def __init__(self, master):
+        self.master = master
+        self.dir = None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, path):
+        self.dir = "file:" + path + "/run"
+
+
+class _FakeConf:
+    def get(self, key, default=None):
+        return default
+
+
+class _FakeSession:
+    def __init__(self, master):
+        self.conf = _FakeConf()
+        self.sparkContext = _FakeContext(master)
+
+
+def test_shared_folder_without_a_setting():
+    local = _FakeSession("local[2]")
+    base = shared_dir(local)
+    assert base.startswith("file:") and local.sparkContext.dir == base
+    assert new_job_dir(local, "job").startswith(base + "/salesmart/job/")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(_FakeSession("yarn"))
