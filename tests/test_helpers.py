@@ -103,3 +103,14 @@ def test_shared_folder_without_a_setting():
     assert new_job_dir(local, "job").startswith(base + "/salesmart/job/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(_FakeSession("yarn"))
+
+
+def test_command_line_lists_every_job():
+    from salesmart.__main__ import available_jobs, parse_args
+
+    jobs = available_jobs()
+    assert {"kpi_summary", "refresh_sales_mart", "clean_raw_export", "generate_order_lines"} <= set(jobs)
+    args = parse_args(["kpi_summary", "/some/dir", "--out", "/some/out"])
+    assert (args.job, args.data_dir, args.out) == ("kpi_summary", "/some/dir", "/some/out")
+    with pytest.raises(SystemExit):
+        parse_args(["no_such_job", "/some/dir"])
