@@ -8,7 +8,6 @@ travel, not every occurrence, and no task sees more than a block or a share of t
 
 from __future__ import annotations
 
-import base64
 import zlib
 from functools import cache
 from itertools import accumulate, pairwise
@@ -19,27 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.frames import shuffle_partitions
-from salesmart.llm.tokens import split_words
-
-# How the vocabulary's tokenizer splits a text before it merges bytes.
-SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-
-
-def _read_ranks(path: str) -> dict[bytes, int]:
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
-@cache
-def _encoding(path: str):
-    import tiktoken
-
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=_read_ranks(path), special_tokens={})
-
+from salesmart.llm.tokens import byte_bpe, read_ranks, split_words
 
 @cache
 def _token_bytes(path: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in _read_ranks(path).items()}
+    return {rank: token for token, rank in read_ranks(path).items()}
 
 
 def _distinct_words(texts: pd.Series, shares: int) -> list[list[str]]:
@@ -78,7 +61,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
         return pd.DataFrame(rows, columns=["block", "share", "words", "lengths"])
 
     def encode(asked: pd.DataFrame) -> pd.DataFrame:
-        encoding, known, rows = _encoding(ranks_path), {}, []
+        encoding, known, rows = byte_bpe(ranks_path), {}, []
         for row in asked.itertuples():
             words = _slices(row.words, row.lengths)
             for word in words:

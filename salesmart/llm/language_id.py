@@ -72,17 +72,18 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn from about ``rows`` documents of each language, chosen evenly by a hash of the
-    text. Rows with a null language or text teach nothing. The driver receives one count
+    """Learn from about ``rows`` documents of each language, chosen evenly by a hash of id
+    and text. Rows with a null language or text teach nothing. The driver receives one count
     per bucket and language."""
-    known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
+    known = labelled.select(F.xxhash64("doc_id", text).alias("pick"), F.col(text).alias("text"),
+                            F.col(lang).alias("lang")).dropna()
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0)), np.zeros(0))
     parts = 1_000_000
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(parts, -(-parts * rows // sizes[k])))])
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < share[F.col("lang")])
+    chosen = known.where(F.pmod("pick", F.lit(parts)) < share[F.col("lang")]).select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -120,3 +121,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     each; other columns, whatever their names, play no part."""
     scored = docs.select("doc_id", language_of(docs, model, text).alias("_language"))
     return scored.select("doc_id", F.col("_language.lang").alias("lang_pred"), "_language.score")
+
+
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+    """The documents whose language is clear: those with letters in which one of the
+    model's languages is at least as probable as ``min_score``. A model that knows no
+    language drops nothing."""
+    if not model.languages:
+        return docs
+    return docs.where(language_of(docs, model)["score"] >= min_score)

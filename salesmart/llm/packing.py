@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.tokens import split_words
+from salesmart.llm.tokens import byte_bpe, split_words
 from salesmart.sources.storage import new_job_dir
 
 SEQUENCE_TOKENS = 2048
@@ -27,7 +27,7 @@ END_OF_DOCUMENT = 1
 # Pieces that one merging task takes in, each shorter than a sequence.
 MERGED_PIECES = 8_000
 # Distinct words whose ids a Python worker remembers; it then starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 _FLUSH_BYTES = 8 << 20
 _ID = 4  # bytes
 
@@ -113,28 +113,28 @@ class Packer:
             yield window
 
 
-@cache
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
+class WordIds(dict):
+    """The ids of words, each encoded when it is first looked up. Corpora repeat their
+    words far more often than they bring new ones; when there are too many to remember, it
+    starts afresh."""
+
+    def __init__(self, ranks_path: str):
+        self.encoding = byte_bpe(ranks_path)
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
-    return tokenizer, {}
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = ids = np.array(self.encoding.encode_ordinary(word), "<u4").tobytes()
+        return ids
 
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, split_words(text)))
 
-def encode_texts(texts: list[str], tokenizer_path: str) -> Iterator[bytes]:
-    """The ids of each text. Every distinct word is encoded once per worker while it is
-    remembered, as corpora repeat their words far more often than they bring new ones."""
-    tokenizer, known = _tokenizer(tokenizer_path)
-    for text in texts:
-        words = split_words(text)
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = list(dict.fromkeys(words))
-        for word, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(encoded.ids, "<u4").tobytes()
-        yield b"".join([known[w] for w in words])
+
+@cache
+def word_ids(ranks_path: str) -> WordIds:
+    """One for all tasks of a Python worker."""
+    return WordIds(ranks_path)
 
 
 def _rows(windows: Iterator[tuple[Window, bool]], stage: int) -> Iterator[pd.DataFrame]:
@@ -154,7 +154,7 @@ def _rows(windows: Iterator[tuple[Window, bool]], stage: int) -> Iterator[pd.Dat
     yield pd.DataFrame(rows, columns=_COLUMNS).astype({"doc_id": "Int64"})
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS,
+def pack_documents(docs: DataFrame, ranks_path: str, size: int = SEQUENCE_TOKENS,
                    slots: int = OPEN_WINDOWS) -> DataFrame:
     """Tokenise the ``text`` of ``docs``, end each document with an end mark, and pack all
     ids into sequences of ``size`` tokens.
@@ -172,13 +172,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TO
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer = Packer(size, slots)
+        packer, known = Packer(size, slots), word_ids(ranks_path)
 
         def windows():
             for batch in batches:
-                texts = [t or "" for t in batch["text"]]
-                for doc_id, ids in zip(batch["doc_id"], encode_texts(texts, tokenizer_path)):
-                    ids += end
+                for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                    ids = known.encode(text or "") + end
                     piece = Piece(None if pd.isna(doc_id) else int(doc_id), 0, len(ids) // _ID, ids)
                     yield from ((w, False) for w in packer.add(piece))
             yield from ((w, True) for w in packer.open)

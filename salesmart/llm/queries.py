@@ -6,11 +6,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, language_id, packing, quality, url_filter, warc
+from salesmart.llm import (
+    bpe,
+    embedding_duplicates,
+    language_id,
+    main_text,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_text,
+    url_filter,
+    warc,
+)
 from salesmart.llm.frames import read_table
 from salesmart.llm.tokens import tokenizer_file
 
-VOCABULARY = "byte_bpe_50k"
+VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # Sites with a verdict of their own; a longer rule overrides a shorter one.
 SITE_RULES = (
@@ -21,6 +32,11 @@ SITE_RULES = (
 )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality.judge_quality(read_table(spark, data_dir, "documents")).drop("cleaned")
@@ -45,20 +61,37 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences; one row per piece, with a checksum of
     its ids."""
     docs = read_table(spark, data_dir, "documents")
-    pieces = packing.pack_documents(docs, tokenizer_file(f"{VOCABULARY}.json"))
+    pieces = packing.pack_documents(docs, tokenizer_file(VOCABULARY))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of the rest."""
+    return repeated_text.cut_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to web archives and read back from them."""
     return warc.archive_pages(read_table(spark, data_dir, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the component of every embedding."""
+    return embedding_duplicates.link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as token ids and decoded again, each with a digest."""
-    ranks = tokenizer_file(f"{VOCABULARY}.tiktoken")
+    ranks = tokenizer_file(VOCABULARY)
     encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
