@@ -32,7 +32,7 @@ BANDS, BAND_ENTRIES = 16, 5
 # Shingles in fewer than one document of so many all count as fully rare.
 RARE_ONE_IN = 100
 _CHUNK_SHINGLES = 4_000_000
-_BLOCK = 2_048
+_BLOCK = 512  # shingles at a time, so that the numbers stay in the processor's cache
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _TABLE_BITS = 16
@@ -124,29 +124,39 @@ def learn_rarity(texts: DataFrame) -> Rarity:
 @lru_cache(1)
 def _variates() -> tuple[np.ndarray, ...]:
     """Multipliers that give each entry a hash of its own, and tables of the random
-    numbers of consistent weighted sampling, looked up by that hash."""
-    draw = np.random.default_rng(20_240_229)
+    numbers of consistent weighted sampling, looked up by that hash. The last table has
+    the sampled values of weight 1, which most shingles have."""
+    draw, size = np.random.default_rng(20_240_229), 1 << _TABLE_BITS
     multipliers = draw.integers(1 << 62, size=BANDS * BAND_ENTRIES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    size = 1 << _TABLE_BITS
-    return multipliers, draw.gamma(2, size=size), np.log(draw.gamma(2, size=size)), draw.random(size)
+    gamma, log_gamma, uniform = draw.gamma(2, size=size), np.log(draw.gamma(2, size=size)), draw.random(size)
+    return multipliers, gamma, log_gamma, uniform, log_gamma - gamma * (1 - uniform)
 
 
 def bands(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The keys of the document's bands, one 64-bit number each."""
-    multipliers, gamma, log_gamma, uniform = _variates()
+    multipliers, gamma, log_gamma, uniform, of_one = _variates()
     lowest = np.full(len(multipliers), np.inf)
-    entries = np.zeros(len(multipliers), np.uint64)
-    for start in range(0, len(hashes), _BLOCK):
-        block, log_weight = hashes[start:start + _BLOCK, None], np.log(weights[start:start + _BLOCK, None])
-        at = (block * multipliers) >> np.uint64(64 - _TABLE_BITS)
-        r, beta = gamma[at], uniform[at]
-        level = np.floor(log_weight / r + beta)
-        value = log_gamma[at] - r * (level - beta + 1)
-        best = value.argmin(axis=0)
-        entry = np.arange(len(multipliers))
-        better = value[best, entry] < lowest
-        chosen = (block[best, 0] ^ level[best, entry].astype(np.int64).view(np.uint64)) * _MIX
-        entries[better], lowest[better] = chosen[better], value[best, entry][better]
+    entries, entry = np.zeros(len(multipliers), np.uint64), np.arange(len(multipliers))
+    plain = weights == 1
+    blocks = [(part[i:i + _BLOCK], logs[i:i + _BLOCK, None] if logs is not None else None)
+              for part, logs in ((hashes[plain], None), (hashes[~plain], np.log(weights[~plain])))
+              for i in range(0, len(part), _BLOCK)]
+    for block, log_weight in blocks:
+        at = ((block[:, None] * multipliers) >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
+        if log_weight is None:
+            values = of_one.take(at)
+            best = values.argmin(axis=0)
+            level = np.zeros(len(entry), np.int64)
+        else:
+            r, beta = gamma.take(at), uniform.take(at)
+            levels = np.floor(log_weight / r + beta)
+            values = log_gamma.take(at) - r * (levels - beta + 1)
+            best = values.argmin(axis=0)
+            level = levels[best, entry].astype(np.int64)
+        value = values[best, entry]
+        better = value < lowest
+        chosen = (block[best] ^ level.view(np.uint64)) * _MIX
+        entries[better], lowest[better] = chosen[better], value[better]
     keys = np.zeros(BANDS, np.uint64)
     for row in entries.reshape(BANDS, BAND_ENTRIES).T:
         keys = (keys ^ row) * _MIX
