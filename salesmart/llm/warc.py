@@ -26,7 +26,6 @@ from salesmart.sources.storage import new_job_dir
 
 # Payloads shorter than this are stored again rather than referred to.
 MIN_REVISIT_BYTES = 100
-ARCHIVE_BYTES = 256 << 20  # of payload, about
 # Neighbouring records are read together, across gaps up to the first size, in reads up to
 # the second.
 MAX_GAP_BYTES, MAX_READ_BYTES = 64 << 10, 8 << 20
@@ -98,8 +97,6 @@ def write_archives(pages: DataFrame, folder: str, date: datetime | None = None)
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = digests.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to")
     columns = [*stored.columns, "refers_to"]
-    size = stored.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    tasks = max(size // ARCHIVE_BYTES, spark.sparkContext.defaultParallelism)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -118,7 +115,7 @@ def write_archives(pages: DataFrame, folder: str, date: datetime | None = None)
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX.split(", ")]).astype({"page_id": "Int64"})
 
     records = stored.join(revisits.distinct(), ["page_id", "digest"], "left").select(columns)
-    records.repartition(tasks).mapInPandas(write, INDEX).write.parquet(f"{folder}/index")
+    records.mapInPandas(write, INDEX).write.parquet(f"{folder}/index")
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
