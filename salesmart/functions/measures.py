@@ -58,7 +58,9 @@ def money(sum_expr: Column, places: int = 2) -> Column:
 def ratio_pct(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """numerator / denominator x 100, rounded half away from zero; null when the
     denominator is 0 or null."""
-    return round_away(F.try_divide(numerator * F.lit(100), denominator), places)
+    # Of these widths Spark keeps 14 places of the quotient, so it is rounded only once.
+    wide = DecimalType(24, 4)
+    return round_away(F.try_divide((numerator * F.lit(100)).cast(wide), denominator.cast(wide)), places)
 
 
 def margin_pct(profit_col: str = "profit", sales_col: str = "sales", places: int = 2) -> Column:

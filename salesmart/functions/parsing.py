@@ -27,6 +27,9 @@ DASH_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 # optional exponent. Thousands separators, percent signs, brackets and words are not.
 NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# A whole number written out, perhaps with a zero fraction; its digits are the first group.
+WHOLE = r"^([+-]?[0-9]+)([.]0*)?\z"
+
 # Largest magnitude below 2^63 that a double can hold exactly enough to become a bigint.
 _MAX_WHOLE = 9.2e18
 
@@ -93,12 +96,19 @@ def whole_number(value: Column) -> Column:
     )
 
 
+def whole_from_stripped(t: Column, value: Column) -> Column:
+    """Bigint value of already stripped text. Digits are read as they stand, since a double
+    would merge neighbouring numbers beyond 2^53; ``value``, the text's double, serves only
+    for exponents ('1e1')."""
+    return F.when(t.rlike(WHOLE), F.regexp_extract(t, WHOLE, 1).try_cast("bigint")).otherwise(whole_number(value))
+
+
 def parse_whole(c: str | Column) -> Column:
     """Bigint value of whole-number text ('3', '3.0', '1e1'); '2.5' and junk give null."""
-    return whole_number(parse_number(c))
+    return whole_from_stripped(strip_space(c), parse_number(c))
 
 
-POSTAL_NUMBER = r"^[0-9]+([.]0*)?$"
+POSTAL_NUMBER = r"^[0-9]+([.]0*)?\z"
 
 
 def normalize_postal(c: str | Column) -> Column:
@@ -137,15 +147,26 @@ def sql_parse_date(c: str) -> str:
 
 
 def sql_parse_number(c: str) -> str:
-    t = rf"regexp_replace({c}, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')"
+    t = _sql_stripped(c)
     return (
         f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
         f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END"
     )
 
 
-def sql_whole(x: str) -> str:
-    return f"CASE WHEN {x} = floor({x}) AND abs({x}) < 9.2e18 THEN ({x})::BIGINT END"
+def _sql_stripped(c: str) -> str:
+    return rf"regexp_replace({c}, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')"
+
+
+def sql_is_whole(c: str) -> str:
+    return f"regexp_full_match({_sql_stripped(c)}, '[+-]?[0-9]+([.]0*)?')"
+
+
+def sql_parse_whole(c: str) -> str:
+    x = sql_parse_number(c)
+    digits = f"ltrim(regexp_extract({_sql_stripped(c)}, '^[+-]?[0-9]+'), '+')"
+    return (f"CASE WHEN {sql_is_whole(c)} THEN TRY_CAST({digits} AS BIGINT) "
+            f"WHEN {x} = floor({x}) AND abs({x}) < 9.2e18 THEN ({x})::BIGINT END")
 
 
 def sql_normalize_postal(c: str) -> str:

@@ -38,14 +38,17 @@ from salesmart.functions.parsing import (
     number_from_stripped,
     parse_export_date,
     parse_number,
+    parse_whole,
+    WHOLE,
     sql_is_missing,
     sql_normalize_postal,
     sql_parse_date,
     sql_parse_number,
     sql_token_null,
-    sql_whole,
+    sql_is_whole,
+    sql_parse_whole,
     strip_space,
-    whole_number,
+    whole_from_stripped,
 )
 from salesmart.functions.rows import replicate, spread_if_underpartitioned
 from salesmart.operators.features import DERIVED_SQL, derive_columns
@@ -53,6 +56,7 @@ from salesmart.sources.tables import CLEANED_COLUMNS, RAW_EXPORT_COLUMNS
 
 DATE_COLUMNS = ("order_date", "ship_date")
 NUMERIC_COLUMNS = ("row_id", "sales", "quantity", "discount", "profit")
+WHOLE_COLUMNS = ("row_id", "quantity")
 CRITICAL_COLUMNS = ("order_id", "sales", "profit", "quantity")
 
 
@@ -148,7 +152,7 @@ def coerce_numeric(raw: DataFrame) -> DataFrame:
         F.col("discount").alias("raw_discount"),
         F.col("profit").alias("raw_profit"),
         parse_number("sales").alias("sales"),
-        whole_number(parse_number("quantity")).alias("quantity"),
+        parse_whole("quantity").alias("quantity"),
         parse_number("discount").alias("discount"),
         parse_number("profit").alias("profit"),
     )
@@ -158,7 +162,7 @@ COERCE_NUMERIC_SQL = f"""
 SELECT export_file, row_id, sales AS raw_sales, quantity AS raw_quantity,
        discount AS raw_discount, profit AS raw_profit,
        {sql_parse_number("sales")} AS sales,
-       {sql_whole(sql_parse_number("quantity"))} AS quantity,
+       {sql_parse_whole("quantity")} AS quantity,
        {sql_parse_number("discount")} AS discount,
        {sql_parse_number("profit")} AS profit
 FROM raw_order_lines
@@ -207,7 +211,14 @@ def keyed_rows(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
             keys.append(parse_export_date(k).alias(_key_name(c)))
         elif c in NUMERIC_COLUMNS:
             v = F.col(f"_v_{c}")
-            keys.append(F.struct(v.alias("value"), F.when(v.isNull(), k).alias("text")).alias(_key_name(c)))
+            text = F.when(v.isNull(), k)
+            exact = []
+            if c in WHOLE_COLUMNS:  # compared digit by digit, also beyond the range of a bigint
+                stripped = F.col(f"_s_{c}")
+                whole = whole_from_stripped(stripped, v)
+                text = text.when(whole.isNull() & stripped.rlike(WHOLE), stripped)
+                exact = [whole.alias("whole")]
+            keys.append(F.struct(v.alias("value"), text.alias("text"), *exact).alias(_key_name(c)))
         else:
             keys.append(k)
     return stage3.select(*keys, *kept)
@@ -233,8 +244,8 @@ def typed_from_keys() -> list[Column]:
     out = []
     for c in RAW_EXPORT_COLUMNS:
         k = F.col(_key_name(c))
-        if c == "row_id" or c == "quantity":
-            out.append(whole_number(k.getField("value")).alias(c))
+        if c in WHOLE_COLUMNS:
+            out.append(k.getField("whole").alias(c))
         elif c in NUMERIC_COLUMNS:
             out.append(k.getField("value").alias(c))
         elif c == "postal_code":
@@ -429,7 +440,12 @@ def _keyed_sql() -> str:
         elif c in NUMERIC_COLUMNS:
             value = sql_parse_number(sql_token_null(c))
             cols.append(f"{value} AS {c}__v")
-            cols.append(f"CASE WHEN ({value}) IS NULL THEN {sql_token_null(c)} END AS {c}__t")
+            exact = ""
+            if c in WHOLE_COLUMNS:
+                whole = sql_parse_whole(sql_token_null(c))
+                cols.append(f"{whole} AS {c}__w")
+                exact = f"WHEN ({whole}) IS NULL AND {sql_is_whole(c)} THEN trim({c}) "
+            cols.append(f"CASE WHEN ({value}) IS NULL THEN {sql_token_null(c)} {exact}END AS {c}__t")
         else:
             cols.append(f"{sql_token_null(c)} AS {c}")
     return "SELECT " + ",\n       ".join(cols) + "\nFROM raw_order_lines"
@@ -448,10 +464,10 @@ CLEAN_RAW_EXPORT_SQL = f"""
 WITH keyed AS ({KEYED_ROWS_SQL}),
 kept AS (SELECT DISTINCT * FROM keyed WHERE NOT {_SQL_CRITICAL_MISSING}),
 typed AS (
-  SELECT export_file, loaded_at, {sql_whole("row_id__v")} AS row_id, order_id, order_date, ship_date,
+  SELECT export_file, loaded_at, row_id__w AS row_id, order_id, order_date, ship_date,
          ship_mode, customer_id, customer_name, segment, country, city, state,
          {sql_normalize_postal("postal_code")} AS postal_code, region, product_id, category,
-         sub_category, product_name, sales__v AS sales, {sql_whole("quantity__v")} AS quantity,
+         sub_category, product_name, sales__v AS sales, quantity__w AS quantity,
          discount__v AS discount, profit__v AS profit
   FROM kept)
 SELECT *, {DERIVED_SQL} FROM typed
@@ -491,6 +507,7 @@ def _quarantine_sql() -> str:
     key_cols = []
     for c in RAW_EXPORT_COLUMNS:
         key_cols += [f"{c}__v", f"{c}__t"] if c in NUMERIC_COLUMNS else [c]
+        key_cols += [f"{c}__w"] if c in WHOLE_COLUMNS else []
     raw_cols = [f"r__{c}" for c in RAW_EXPORT_COLUMNS]
     out_cols = ", ".join(f"r__{c} AS {c}" for c in RAW_EXPORT_COLUMNS)
     return f"""

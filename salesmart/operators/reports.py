@@ -8,7 +8,9 @@ years' files are read.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -152,10 +154,11 @@ ORDER BY total_revenue DESC NULLS LAST, segment NULLS FIRST
 def year_filter(years: Iterable[int], year_col: Column | None = None) -> Column:
     """Predicate keeping rows whose order year is one of ``years`` (null years dropped)."""
     chosen = sorted({int(y) for y in years})
-    target = year_col if year_col is not None else F.year("order_date")
-    if not chosen:
-        return F.lit(False)
-    return target.isin(chosen)
+    if year_col is not None and chosen:
+        return year_col.isin(chosen)
+    # Ranges of dates, unlike the year of a date, are filtered inside the Parquet scan.
+    spans = [F.col("order_date").between(dt.date(y, 1, 1), dt.date(y, 12, 31)) for y in chosen]
+    return reduce(Column.__or__, spans, F.lit(False))
 
 
 def slice_years(lines: DataFrame, years: Iterable[int] = DEFAULT_SLICER_YEARS) -> DataFrame:
@@ -172,7 +175,7 @@ def report_year_slicer(
     lines: DataFrame, years: Iterable[int] = DEFAULT_SLICER_YEARS
 ) -> DataFrame:
     """Segment revenue shares over the lines of the chosen years only."""
-    return report_segment_share(slice_years(lines, years))
+    return report_datasets(lines, years)["segment_share"]
 
 
 REPORT_YEAR_SLICER_SQL = """

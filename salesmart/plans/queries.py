@@ -25,7 +25,7 @@ from salesmart.operators import (
 )
 from salesmart.plans import pipeline, refresh
 from salesmart.sources.csv_export import write_csv_export
-from salesmart.sources.serving import full_refresh, read_serving_table
+from salesmart.sources.serving import full_refresh, read_stored_columns
 from salesmart.sources.storage import new_job_dir
 from salesmart.sources.tables import SALES_SCHEMA, read_order_lines, read_raw_order_lines, read_table
 
@@ -198,8 +198,13 @@ def read_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.read_raw_export(_raw(spark, data_dir))
 
 
+def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns its files hold, whatever the declared schema says."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw_names = _raw(spark, data_dir).columns
+    raw_names = _stored(spark, data_dir, "raw_order_lines").columns
     rows = [(i + 1, raw, new) for i, (raw, new) in enumerate(zip(raw_names, clean_names(raw_names)))]
     return spark.createDataFrame(rows, "position int, raw_name string, clean_name string")
 
@@ -292,11 +297,11 @@ def _loaded(spark: SparkSession, data_dir: str, job: str):
     source = features.derive_columns(_lines(spark, data_dir))
     path = new_job_dir(spark, job)
     full_refresh(source, path)
-    return source, read_serving_table(spark, path, SALES_SCHEMA)
+    return source, read_stored_columns(spark, path, SALES_SCHEMA)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_not_null(_lines(spark, data_dir))
+    return quality.check_not_null(_stored(spark, data_dir, "order_lines"))
 
 
 def check_margin_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +314,7 @@ def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    derived = features.derive_columns(_lines(spark, data_dir))
+    derived = features.derive_columns(_stored(spark, data_dir, "order_lines"))
     return quality.check_required_columns(spark, derived.columns)
 
 
@@ -389,7 +394,7 @@ GROUP BY 1, 2
 
 
 def sql_over_sales(spark: SparkSession, data_dir: str, statement: str = DEFAULT_SALES_SQL) -> DataFrame:
-    return refresh.run_sql(_lines(spark, data_dir), statement)
+    return refresh.run_sql(features.derive_columns(_lines(spark, data_dir)), statement)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,9 +402,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bi_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.bi_report_refresh(
-        _lines(spark, data_dir), new_job_dir(spark, "bi_report_refresh"), reports.DEFAULT_SLICER_YEARS
-    )
+    return refresh.bi_report_refresh(_lines(spark, data_dir), new_job_dir(spark, "bi_report_refresh"))
 
 
 # Synthetic data ---------------------------------------------------------------------

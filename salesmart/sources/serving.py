@@ -76,6 +76,14 @@ def read_serving_table(spark: SparkSession, path: str, schema: StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_stored_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored table with only the columns that its files really hold, those of
+    ``schema`` first and in its order: what a check of the table must look at."""
+    stored = spark.read.parquet(path)
+    declared = [c for c in schema.fieldNames() if c in stored.columns]
+    return stored.select(*declared, *[c for c in stored.columns if c not in declared])
+
+
 @dataclass
 class VerifiedLoad:
     table: DataFrame

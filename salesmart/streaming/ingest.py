@@ -1,25 +1,23 @@
 """Incremental ingestion of export rows with Structured Streaming.
 
-Export rows arrive as files in a landing folder, in arrival (``loaded_at``) order. Two
-streaming jobs read them under the declared raw schema:
-
-* ``start_ingest``: cleans each micro-batch with the batch cleaning rules and appends
-  the cleaned rows to a Parquet table through the file sink, whose metadata log and the
-  query checkpoint make each row land exactly once across stops and restarts. Exact
-  copies are removed across batches by streaming de-duplication on the comparison
-  form; because copies share their ``loaded_at`` and rows arrive in that order, a
-  watermark on ``loaded_at`` lets the de-duplication state expire instead of growing
-  forever. The audit counters of each batch are observed metrics in the query progress
-  (monitoring figures: a batch replayed after a failure reports them again).
-
-* ``start_monthly_revenue``: the same cleaning, then a running aggregate per order
-  month. Late rows (hundreds of days after their order date) still count: the
-  aggregate has no watermark on the order date, and its state holds one row per month,
-  so it stays small. Each trigger rewrites the complete, small result table.
+Export rows arrive as files in a landing folder, in any order and however late. Each
+micro-batch is cleaned with the batch rules and stored in folders of its own:
+
+* ``rows``: the batch's distinct rows in comparison form, by arrival month. Copies of a row
+  share their arrival time, so a later batch looks for copies only among the rows stored
+  for its own months; nothing expires, and no streaming state grows with the table.
+* ``cleaned``: the cleaned rows.
+* ``audit``: one row of cleaning counters.
+
+A batch that is replayed after a failure replaces its own folders, so every row lands once.
+``start_monthly_revenue`` also stores each batch's sums per order month; the running figures
+are the sums of these.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,143 +25,120 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.functions.measures import exact_sum, money
 from salesmart.operators import cleaning
 from salesmart.operators.cleaning import CLEAN_RAW_EXPORT_SQL
-from salesmart.operators.features import derive_columns
 from salesmart.sources.tables import CLEANED_COLUMNS, RAW_EXPORT_SCHEMA
 
-DEFAULT_DEDUP_DELAY = "7 days"
-
 
 def read_export_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None,
                        file_format: str = "parquet") -> DataFrame:
-    """Export rows as a stream from the files of ``landing_dir``, oldest file first."""
-    reader = spark.readStream.schema(RAW_EXPORT_SCHEMA).option("latestFirst", "false")
+    """Export rows as a stream from the files of ``landing_dir``; CSV files have headers."""
+    reader = spark.readStream.schema(RAW_EXPORT_SCHEMA).option("latestFirst", "false").option("header", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     return reader.format(file_format).load(landing_dir)
 
 
-def clean_stream(raw: DataFrame, dedup_delay: str = DEFAULT_DEDUP_DELAY, observe_name: str | None = None) -> DataFrame:
-    """The batch cleaning rules over a stream of export rows.
+def _write_batch(rows: DataFrame, table_dir: str, part: str, batch_id: int, *by: str) -> str:
+    path = f"{table_dir}/{part}/batch={batch_id}"
+    rows.write.mode("overwrite").partitionBy(*by).parquet(path)
+    return path
+
+
+def ingest_batch(raw: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """Clean one batch of export rows and store what is new in it; returns its cleaned rows
+    as stored. The rows are parsed once; everything else starts from the stored ones."""
+    spark = raw.sparkSession
+    rows = cleaning.distinct_keyed(raw).withColumn("arrival_month", F.trunc("_k_loaded_at", "month"))
+    known = F.lit(False)
+    if batch_id > 0:
+        row = F.struct(*cleaning.KEY_COLUMNS)
+        months = [r[0] for r in raw.select(F.trunc("loaded_at", "month")).distinct().collect()]
+        stored = spark.read.schema(f"{_ddl(rows)}, batch int").parquet(f"{table_dir}/rows")
+        same_months = F.col("arrival_month").isin([m for m in months if m]) | F.col("arrival_month").isNull()
+        seen = stored.where(same_months & (F.col("batch") != batch_id)).select(row.alias("seen")).distinct()
+        rows, known = rows.join(seen, row == F.col("seen"), "left"), F.col("seen").isNotNull()
+    rows = rows.withColumn("known", known).drop("seen")
+    rows = rows.hint("rebalance", "arrival_month")  # few files for each month
+    rows = spark.read.schema(rows.schema).parquet(_write_batch(rows, table_dir, "rows", batch_id, "arrival_month"))
+    cleaned = _write_batch(cleaning.cleaned_from_distinct(rows.where("not known")), table_dir, "cleaned", batch_id)
+
+    new, dropped = ~F.col("known"), cleaning.critical_missing()
+    received = cleaning.report_from_distinct(rows).select("rows_in", "null_order_dates", "null_ship_dates")
+    kept = rows.agg(F.sum(F.col("_copies") - F.when(new, 1).otherwise(0)).alias("duplicates_removed"),
+                    F.count_if(new & dropped).alias("rows_dropped"), F.count_if(new & ~dropped).alias("rows_out"))
+    _write_batch(received.join(kept).na.fill(0), table_dir, "audit", batch_id)
+    return spark.read.parquet(cleaned)
 
-    With ``observe_name`` the counters rows_in, null_order_dates, null_ship_dates (before
-    de-duplication), distinct_rows and rows_dropped (after it) and rows_out are observed
-    per micro-batch under ``<observe_name>_input``, ``_distinct`` and ``_output``.
-    """
-    keyed = cleaning.keyed_rows(raw.withWatermark("loaded_at", dedup_delay))
-    if observe_name:
-        keyed = keyed.observe(
-            f"{observe_name}_input",
-            F.count(F.lit(1)).alias("rows_in"),
-            F.count_if(F.col("_k_order_date").isNull()).alias("null_order_dates"),
-            F.count_if(F.col("_k_ship_date").isNull()).alias("null_ship_dates"),
-        )
-    distinct = keyed.dropDuplicates(cleaning.KEY_COLUMNS)
-    if observe_name:
-        distinct = distinct.observe(
-            f"{observe_name}_distinct",
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.count_if(cleaning.critical_missing()).alias("rows_dropped"),
-        )
-    kept = distinct.where(~cleaning.critical_missing())
-    cleaned = derive_columns(kept.select(*cleaning.typed_from_keys())).select(*CLEANED_COLUMNS)
-    if observe_name:
-        cleaned = cleaned.observe(f"{observe_name}_output", F.count(F.lit(1)).alias("rows_out"))
-    return cleaned
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
+def _start(raw: DataFrame, checkpoint_dir: str, available_now: bool,
+           store: Callable[[DataFrame, int], object]) -> StreamingQuery:
+    writer = raw.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, batch_id: store(batch, batch_id) and None)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                  files_per_trigger: int | None = None, available_now: bool = True,
-                 dedup_delay: str = DEFAULT_DEDUP_DELAY, file_format: str = "parquet") -> StreamingQuery:
-    """Start appending cleaned rows from ``landing_dir`` to the Parquet table ``table_dir``.
+                 file_format: str = "parquet") -> StreamingQuery:
+    """Start adding the cleaned rows of ``landing_dir`` to the table in ``table_dir``.
 
     ``available_now`` processes everything that has landed and stops; otherwise the
     query keeps running. Restarting with the same ``checkpoint_dir`` resumes where the
     last run stopped.
     """
     raw = read_export_stream(spark, landing_dir, files_per_trigger, file_format)
-    cleaned = clean_stream(raw, dedup_delay, observe_name="ingest")
-    writer = (
-        cleaned.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def batch_audit(query: StreamingQuery) -> list[dict]:
-    """Per micro-batch cleaning counters of a finished or running ingest query."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics
-        if not metrics:
-            continue
-        row = {"batch_id": progress.batchId}
-        for name in ("ingest_input", "ingest_distinct", "ingest_output"):
-            if name in metrics:
-                row.update(metrics[name].asDict())
-        out.append(row)
-    return out
+    return _start(raw, checkpoint_dir, available_now, lambda batch, i: ingest_batch(batch, table_dir, i))
+
+
+def batch_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The cleaning counters of every batch so far, with its number."""
+    return spark.read.parquet(f"{table_dir}/audit").select("batch", *cleaning.AUDIT_COUNTERS)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested table: only files committed by the sink's metadata log."""
-    return spark.read.parquet(table_dir).select(*CLEANED_COLUMNS)
+    """The cleaned rows of all batches."""
+    return spark.read.parquet(f"{table_dir}/cleaned").select(*CLEANED_COLUMNS)
 
 
 # --------------------------------------------------------------------------- monthly
 
 
+def _monthly_sums(cleaned: DataFrame) -> DataFrame:
+    return cleaned.groupBy("order_year", "order_month").agg(
+        F.count(F.lit(1)).alias("lines"), exact_sum("sales").alias("revenue"), exact_sum("profit").alias("profit"))
+
+
+def _monthly_figures(sums: DataFrame) -> DataFrame:
+    return sums.select("order_year", "order_month", "lines", money(F.col("revenue")).alias("total_revenue"),
+                       money(F.col("profit")).alias("total_profit"))
+
+
 def monthly_revenue(cleaned: DataFrame) -> DataFrame:
     """Lines, revenue and profit per order month of cleaned rows (nulls one group)."""
-    return cleaned.groupBy("order_year", "order_month").agg(
-        F.count(F.lit(1)).alias("lines"),
-        exact_sum("sales").alias("_revenue"),
-        exact_sum("profit").alias("_profit"),
-    ).select(
-        "order_year",
-        "order_month",
-        "lines",
-        money(F.col("_revenue")).alias("total_revenue"),
-        money(F.col("_profit")).alias("total_profit"),
-    )
-
-
-def start_monthly_revenue(spark: SparkSession, landing_dir: str, result_dir: str, checkpoint_dir: str,
+    return _monthly_figures(_monthly_sums(cleaned))
+
+
+def start_monthly_revenue(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                           files_per_trigger: int | None = None, available_now: bool = True,
-                          dedup_delay: str = DEFAULT_DEDUP_DELAY,
                           file_format: str = "parquet") -> StreamingQuery:
-    """Keep ``result_dir`` holding monthly lines, revenue and profit of the cleaned rows.
+    """Like ``start_ingest``, and keep the monthly figures current for
+    ``read_monthly_revenue``."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        cleaned = ingest_batch(batch, table_dir, batch_id)
+        _write_batch(_monthly_sums(cleaned), table_dir, "monthly", batch_id)
 
-    The aggregate state lives in the checkpoint; every trigger overwrites the result
-    table with the complete aggregate (one row per month), which makes each write
-    idempotent when a batch is replayed after a failure.
-    """
     raw = read_export_stream(spark, landing_dir, files_per_trigger, file_format)
-    cleaned = clean_stream(raw, dedup_delay)
-    aggregated = cleaned.groupBy("order_year", "order_month").agg(
-        F.count(F.lit(1)).alias("lines"),
-        exact_sum("sales").alias("_revenue"),
-        exact_sum("profit").alias("_profit"),
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "order_year",
-            "order_month",
-            "lines",
-            money(F.col("_revenue")).alias("total_revenue"),
-            money(F.col("_profit")).alias("total_profit"),
-        ).write.mode("overwrite").parquet(result_dir)
-
-    writer = (
-        aggregated.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(publish)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(raw, checkpoint_dir, available_now, store)
+
+
+def read_monthly_revenue(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Lines, revenue and profit per order month over all batches so far."""
+    return _monthly_figures(spark.read.parquet(f"{table_dir}/monthly").groupBy("order_year", "order_month").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")))
 
 
 # Monthly lines, revenue and profit of the cleaned rows, stated in DuckDB SQL.

@@ -58,7 +58,13 @@ def parse_num(v):
     return x if math.isfinite(x) else None
 
 
-def whole(x):
+def whole(v):
+    """Exact integer of a text: digits as they stand, exponents through a float."""
+    t = (v or "").strip(_SPACE)
+    if re.fullmatch(r"[+-]?[0-9]+(\.0*)?", t):
+        n = int(t.split(".")[0])
+        return n if -(2**63) <= n < 2**63 else None
+    x = parse_num(v)
     if x is None or not x.is_integer() or abs(x) >= 9.2e18:
         return None
     return int(x)
@@ -98,7 +104,12 @@ def key_of(row):
             out.append(parse_date(v))
         elif c in NUMERIC:
             x = parse_num(v)
-            out.append((x, None if x is not None else v))
+            exact, text = None, None if x is not None else v
+            if c in ("row_id", "quantity"):
+                exact = whole(v)
+                if exact is None and re.fullmatch(r"[+-]?[0-9]+(\.0*)?", (v or "").strip(_SPACE)):
+                    text = v.strip(_SPACE)
+            out.append((x, text, exact))
         else:
             out.append(v)
     return tuple(out)
@@ -136,7 +147,7 @@ def clean(rows):
         for c in RAW:
             v = d[c]
             if c in ("row_id", "quantity"):
-                rec[c] = whole(v[0])
+                rec[c] = v[2]
             elif c in NUMERIC:
                 rec[c] = v[0]
             elif c == "postal_code":

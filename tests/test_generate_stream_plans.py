@@ -125,7 +125,7 @@ def _land(spark, raw, landing, chunks, which):
     hi = raw.agg(F.max(F.unix_micros("loaded_at"))).collect()[0][0]
     chunk = F.floor((F.unix_micros("loaded_at") - lo) * chunks / (hi - lo + 1))
     for i in which:
-        raw.where(chunk == i).coalesce(1).write.mode("append").parquet(landing)
+        raw.where(chunk == i).repartition(2).write.mode("append").parquet(landing)
 
 
 def test_stream_ingest_survives_restart(spark, data_root):
@@ -133,19 +133,20 @@ def test_stream_ingest_survives_restart(spark, data_root):
     raw = read_raw_order_lines(spark, ddir)
     work = tempfile.mkdtemp(prefix="salesmart-stream-")
     landing, table, ckpt = f"{work}/landing", f"{work}/table", f"{work}/ckpt"
-    _land(spark, raw, landing, 4, [0, 1])
-    q1 = ingest.start_ingest(spark, landing, table, ckpt, files_per_trigger=1)
+    _land(spark, raw, landing, 4, [3, 0])  # late files count, whatever came before them
+    q1 = ingest.start_ingest(spark, landing, table, ckpt, files_per_trigger=3)
     q1.awaitTermination()
-    assert ingest.batch_audit(q1), "per-batch counters are reported"
-    _land(spark, raw, landing, 4, [2, 3])
-    q2 = ingest.start_ingest(spark, landing, table, ckpt, files_per_trigger=1)
+    _land(spark, raw, landing, 4, [2, 1])
+    q2 = ingest.start_ingest(spark, landing, table, ckpt, files_per_trigger=3)
     q2.awaitTermination()
     got = ingest.read_ingested(spark, table)
     want = cleaning.clean_raw_export(raw)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    audits = ingest.batch_audit(q1) + ingest.batch_audit(q2)
-    assert sum(a["rows_in"] for a in audits) == raw.count()
+    audits = ingest.batch_audit(spark, table)
+    assert audits.count() > 2
+    totals, whole = audits.drop("batch").groupBy().sum().first(), cleaning.cleaning_audit(raw).first()
+    assert tuple(totals) == tuple(whole)
 
 
 def test_stream_monthly_revenue_matches_batch(spark, data_root):
@@ -154,10 +155,10 @@ def test_stream_monthly_revenue_matches_batch(spark, data_root):
     work = tempfile.mkdtemp(prefix="salesmart-monthly-")
     landing, result, ckpt = f"{work}/landing", f"{work}/monthly", f"{work}/ckpt"
     _land(spark, raw, landing, 3, [0])
-    ingest.start_monthly_revenue(spark, landing, result, ckpt, files_per_trigger=1).awaitTermination()
+    ingest.start_monthly_revenue(spark, landing, result, ckpt, files_per_trigger=3).awaitTermination()
     _land(spark, raw, landing, 3, [1, 2])
-    ingest.start_monthly_revenue(spark, landing, result, ckpt, files_per_trigger=1).awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(result).collect()), key=repr)
+    ingest.start_monthly_revenue(spark, landing, result, ckpt, files_per_trigger=3).awaitTermination()
+    got = sorted(map(tuple, ingest.read_monthly_revenue(spark, result).collect()), key=repr)
     want = sorted(map(tuple, ingest.monthly_revenue(cleaning.clean_raw_export(raw)).collect()), key=repr)
     assert got == want
 

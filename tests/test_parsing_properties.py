@@ -37,7 +37,7 @@ def test_numbers_agree_with_python(spark, texts):
     for text, row in zip(texts, got):
         want = bf.parse_num(bf.token_null(text))
         assert row["x"] == want, (text, row["x"], want)
-        assert row["w"] == bf.whole(want), (text, row["w"])
+        assert row["w"] == bf.whole(bf.token_null(text)), (text, row["w"])
         assert row["p"] == bf.postal(text), (text, row["p"])
 
 
