@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.measures import ratio_pct
 from salesmart.functions.names import ColumnNameError
 from salesmart.operators import cleaning, quality, reports
-from salesmart.plans import queries
+from salesmart.plans import pipeline, queries
+from salesmart.sources.csv_export import write_csv_export
 from salesmart.sources.tables import read_order_lines, read_raw_order_lines
 
 LARGE_IDS = ["9007199254740992", "9007199254740993", "9223372036854775807", "99999999999999999998", "99999999999999999999"]
@@ -69,3 +70,12 @@ def test_refreshed_report_covers_all_years(spark, sf0001):
 def test_percentages_are_rounded_once(spark):
     row = spark.range(1).select(ratio_pct(F.lit("1234.49996").cast("decimal(34,5)"), F.lit(10_000).cast("decimal(34,4)")))
     assert row.first()[0] == 12.34
+
+
+def test_line_breaks_survive_the_export(spark, sf0001, tmp_path):
+    raw = read_raw_order_lines(spark, sf0001).limit(50).withColumn("product_name", F.lit('Desk "A",\nwide'))
+    cleaned = cleaning.clean_raw_export(raw).cache()
+    write_csv_export(cleaned, str(tmp_path / "export"))
+    back = pipeline.read_cleaned_export(spark, str(tmp_path / "export"))
+    assert back.count() == cleaned.count() > 0
+    assert back.exceptAll(cleaned).count() == cleaned.exceptAll(back).count() == 0
