@@ -117,6 +117,17 @@ def test_encoding_fallback_reads_both_encodings(spark, scratch):
 # --------------------------------------------------------------------------- upsert
 
 
+def test_files_with_reordered_headers_keep_their_values(spark, scratch):
+    folder = os.path.join(scratch, "headers")
+    os.makedirs(folder)
+    for name, lines in {"a": "row_id,order_id\n1,SO-1\n", "b": "order_id,row_id\nSO-2,2\n",
+                        "c": "row_id,order_id\n3,SO-3\n"}.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(lines)
+    rows = read_csv_with_encoding_fallback(spark, folder).rows.select("row_id", "order_id").collect()
+    assert sorted(map(tuple, rows)) == [("1", "SO-1"), ("2", "SO-2"), ("3", "SO-3")]
+
+
 def _brute_merge(rows):
     """Winner per row id by (loaded_at, export_file); ties that differ are conflicts."""
     by_id: dict = {}
