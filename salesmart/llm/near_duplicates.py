@@ -6,6 +6,9 @@ set into a signature whose entries agree with a probability equal to the weighte
 similarity. Documents that agree on a whole band of entries are candidates, which are then
 compared exactly. Equal texts are one document throughout.
 
+A large group of near copies makes its own shingles common. So common shingles keep most of
+their weight, and documents also count as similar if they are without regard to rarity.
+
 A band's documents are compared with one of them rather than with each other, a different
 one in every band, so the work grows with the documents and not with the square of a
 group. Components of the links found are the classes.
@@ -31,6 +34,9 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_ENTRIES = 16, 5
 # Shingles in fewer than one document of so many all count as fully rare.
 RARE_ONE_IN = 100
+# Of a common shingle. Two documents of unweighted similarity 0.8 keep at least 0.76 then,
+# at which the bands still find 99 of 100 pairs.
+MIN_WEIGHT = 0.8
 _CHUNK_SHINGLES = 4_000_000
 _BLOCK = 512  # shingles at a time, so that the numbers stay in the processor's cache
 
@@ -58,7 +64,7 @@ class Rarity:
     """Weights of the shingles that are not rare, from their document frequencies."""
 
     common: np.ndarray  # sorted hashes
-    weights: np.ndarray  # between 0 and 1; every other shingle has 1
+    weights: np.ndarray  # between MIN_WEIGHT and 1; every other shingle has 1
 
     def weigh(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         weights = counts.astype(np.float64)
@@ -118,7 +124,7 @@ def learn_rarity(texts: DataFrame) -> Rarity:
     common = exact["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(common)
     weights = np.log(documents / exact["n"].to_numpy(float)) / np.log(1 / share)
-    return Rarity(common[order], weights[order].clip(1e-3, 1.0))
+    return Rarity(common[order], weights[order].clip(MIN_WEIGHT, 1.0))
 
 
 @lru_cache(1)
@@ -164,11 +170,15 @@ def bands(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two sets given as (sorted hashes, weights)."""
-    _, at, there = np.intersect1d(*(x[0] for x in (one, other)), assume_unique=True, return_indices=True)
-    shared = np.minimum(one[1][at], other[1][there]).sum()
-    return float(shared / (one[1].sum() + other[1].sum() - shared))
+def similarity(one: tuple[np.ndarray, ...], other: tuple[np.ndarray, ...]) -> float:
+    """Jaccard similarity of two sets given as (sorted hashes, counts, weights): by weight
+    or by count, whichever is higher."""
+    _, at, there = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
+    shares = []
+    for mine, others in zip(one[1:], other[1:]):
+        shared = np.minimum(mine[at], others[there]).sum()
+        shares.append(shared / (mine.sum() + others.sum() - shared))
+    return float(max(shares))
 
 
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -208,9 +218,9 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     @F.pandas_udf("double")
     def compare(one: pd.Series, other: pd.Series) -> pd.Series:
         @lru_cache(64)  # a band's centre comes up again and again
-        def features(text: str) -> tuple[np.ndarray, np.ndarray]:
+        def features(text: str) -> tuple[np.ndarray, ...]:
             hashes, counts = shingles(text)
-            return hashes, rarity.value.weigh(hashes, counts)
+            return hashes, counts, rarity.value.weigh(hashes, counts)
 
         return pd.Series([similarity(features(x), features(y)) for x, y in zip(one, other)], dtype=float)
 
