@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +44,17 @@ def _hang_smaller(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("node").agg(F.min("low").alias("lowest"))
     moved = links.join(lowest, "node").where("low <> lowest").select(F.col("low").alias("node"), "lowest")
     return moved.union(lowest).distinct().withColumnRenamed("lowest", "low")
+
+
+def spanning_links(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The links of a matrix of ``rows`` and ``columns``, at most one for each of them that
+    hold the same components together: a linked node and the smallest of its component."""
+    r, c = linked.any(axis=1), linked.any(axis=0)
+    linked, rows, columns = linked[np.ix_(r, c)], rows[r], columns[c]
+    none, low_r, low_c = np.iinfo(np.int64).max, rows, columns
+    while True:
+        new_c = np.minimum(low_c, np.where(linked, low_r[:, None], none).min(axis=0))
+        new_r = np.minimum(low_r, np.where(linked, new_c, none).min(axis=1))
+        if (new_r == low_r).all() and (new_c == low_c).all():
+            return np.concatenate([rows, columns]), np.concatenate([low_r, low_c])
+        low_r, low_c = new_r, new_c

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.components import connected_components
+from salesmart.llm.components import connected_components, spanning_links
 from salesmart.sources.storage import cut_lineage
 
 MIN_COSINE = 0.95
@@ -61,20 +61,6 @@ def _tile(x: np.ndarray, y: np.ndarray, rest_x: np.ndarray, rest_y: np.ndarray,
     return product >= least
 
 
-def _span(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that hold the tile's components together, at most one per vector: each
-    linked vector and the smallest id of its component."""
-    r, c = linked.any(axis=1), linked.any(axis=0)
-    linked, rows, columns = linked[np.ix_(r, c)], rows[r], columns[c]
-    none, low_r, low_c = np.iinfo(np.int64).max, rows, columns
-    while True:
-        new_c = np.minimum(low_c, np.where(linked, low_r[:, None], none).min(axis=0))
-        new_r = np.minimum(low_r, np.where(linked, new_c, none).min(axis=1))
-        if (new_r == low_r).all() and (new_c == low_c).all():
-            return np.concatenate([rows, columns]), np.concatenate([low_r, low_c])
-        low_r, low_c = new_r, new_c
-
-
 def _compare(pair: pd.DataFrame, axes: np.ndarray, least: float) -> Iterator[pd.DataFrame]:
     """Compare the pair's two blocks, or a block with itself."""
 
@@ -100,7 +86,7 @@ def _compare(pair: pd.DataFrame, axes: np.ndarray, least: float) -> Iterator[pd.
                 continue
             linked &= ids[a, None] != others[b]
             if linked.any():
-                nodes, lows = _span(linked, ids[a], others[b])
+                nodes, lows = spanning_links(linked, ids[a], others[b])
                 yield pd.DataFrame({"vec_id": nodes, "low": lows, "n": 0})
                 yield pd.DataFrame({"vec_id": ids[a], "low": ids[a], "n": linked.sum(axis=1)})
                 if not itself:  # else the mirrored tile counts these

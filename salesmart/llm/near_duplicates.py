@@ -9,9 +9,10 @@ compared exactly. Equal texts are one document throughout.
 A large group of near copies makes its own shingles common. So common shingles keep most of
 their weight, and documents also count as similar if they are without regard to rarity.
 
-A band's documents are compared with one of them rather than with each other, a different
-one in every band, so the work grows with the documents and not with the square of a
-group. Components of the links found are the classes.
+A band's documents are first compared with one of them, a different one in every band,
+which links most groups of copies at once. Where documents of a band are then still in
+different classes, all of them are compared with each other, in blocks of bounded size.
+Components of the links found are the classes.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.components import connected_components
+from salesmart.llm.components import connected_components, spanning_links
 from salesmart.sources.storage import new_job_dir
 
 SHINGLE_WORDS = 5
@@ -37,11 +38,14 @@ RARE_ONE_IN = 100
 # Of a common shingle. Two documents of unweighted similarity 0.8 keep at least 0.76 then,
 # at which the bands still find 99 of 100 pairs.
 MIN_WEIGHT = 0.8
+BLOCK_DOCUMENTS = 512  # of a band, compared with as many others in one group
 _CHUNK_SHINGLES = 4_000_000
 _BLOCK = 512  # shingles at a time, so that the numbers stay in the processor's cache
+_COLUMNS = 2_048  # shingles at a time where many documents are compared
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _TABLE_BITS = 16
+_ROUNDING = 1e-12
 
 
 def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -181,6 +185,32 @@ def similarity(one: tuple[np.ndarray, ...], other: tuple[np.ndarray, ...]) -> fl
     return float(max(shares))
 
 
+def similarities(texts: list[str], others: list[str], rarity: Rarity) -> np.ndarray:
+    """The similarity of every text with every one of the others, none of them blank."""
+    units, weights = [], []
+    for text in texts + others:  # a shingle that occurs n times is n units
+        hashes, counts = shingles(text)
+        nth = np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
+        units.append(np.repeat(hashes, counts) + nth.astype(np.uint64) * _MIX)
+        weights.append(np.repeat(rarity.weigh(hashes, np.ones_like(counts)), counts))
+    sizes = np.array([(len(w), w.sum()) for w in weights]).T
+    row, weight = np.repeat(np.arange(len(units)), [len(u) for u in units]), np.concatenate(weights)
+    _, column, n = np.unique(np.concatenate(units), return_inverse=True, return_counts=True)
+    order = np.argsort(column, kind="stable")
+    order = order[n[column[order]] > 1]  # the others are shared by no two texts
+    row, weight, column = row[order], weight[order], (np.cumsum(n > 1) - 1)[column[order]]
+    shared = np.zeros((2, len(texts), len(others)))  # by count and by weight
+    for start in range(0, int((n > 1).sum()), _COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+        held = np.zeros((len(units), column[part][-1] - start + 1))
+        held[row[part], column[part] - start] = 1
+        theirs = held[len(texts):].T.copy()
+        shared[0] += held[:len(texts)] @ theirs
+        held[row[part], column[part] - start] = weight[part]
+        shared[1] += held[:len(texts)] @ theirs
+    return (shared / (sizes[:, :len(texts), None] + sizes[:, None, len(texts):] - shared)).max(axis=0)
+
+
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``doc_id``, ``class_id`` (the smallest ``doc_id`` among its near-duplicates) and
     ``kept`` (whether that is the document itself), one row per row of ``docs``.
@@ -212,7 +242,8 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     keyed = firsts.select("doc_id", F.posexplode("bands").alias("band", "key"))
     centres = keyed.groupBy("band", "key").agg(
         F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("centre"), F.count("*").alias("n")).where("n > 1")
-    pairs = (keyed.join(centres, ["band", "key"]).where("doc_id <> centre")
+    met = _stored(keyed.join(centres, ["band", "key"]), f"{folder}/met")
+    pairs = (met.where("doc_id <> centre")
              .select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct())
 
     @F.pandas_udf("double")
@@ -229,11 +260,49 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
              .where(compare("text_a", "text_b") >= min_similarity).select("a", "b"))
     same_text = signed.join(copies, "digest").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     classes = connected_components(links.union(same_text))
+
+    def compare_all(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates(["doc_id", "text"])
+        one, other = (group[group["block"] == group[side].iat[0]] for side in ("low", "high"))
+        if not len(one) or not len(other):
+            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+        linked = similarities(list(one["text"]), list(other["text"]), rarity.value) >= min_similarity - _ROUNDING
+        linked &= one["class"].to_numpy()[:, None] != other["class"].to_numpy()
+        if not linked.any():
+            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+        a, b = spanning_links(linked, one["doc_id"].to_numpy(), other["doc_id"].to_numpy())
+        return pd.DataFrame({"a": a, "b": b})
+
+    apart = _stored(_still_apart(met, classes), f"{folder}/apart")
+    more = apart.join(body, "doc_id").groupBy("band", "key", "low", "high").applyInPandas(compare_all, "a long, b long")
+    classes = connected_components(classes.union(more))
     found = F.coalesce("component", "doc_id")
     return docs.select("doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", found.alias("class_id"), F.coalesce(found == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _still_apart(met: DataFrame, classes: DataFrame) -> DataFrame:
+    """The documents of the bands that hold several classes and a pair not yet compared,
+    each once for every pair of blocks (``low``, ``high``) that its own ``block`` is in."""
+    known = met.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "band", "key", F.coalesce("component", "doc_id").alias("class")).distinct()
+    bands = known.groupBy("band", "key").agg(
+        F.count("*").alias("n"), F.min("class").alias("first"), F.max("class").alias("last"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("n > 2 and first <> last")
+    # Bands of the same documents need comparing once.
+    bands = bands.groupBy("members", "n").agg(F.min(F.struct("band", "key")).alias("of")).select("of.*", "n")
+    blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS)
+    apart = known.join(bands, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn(
+        "with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    return apart.select("doc_id", "class", "band", "key", "block", F.least("block", "with").alias("low"),
+                        F.greatest("block", "with").alias("high"))
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class, the one with the smallest id."""
     gone = near_duplicate_classes(docs).where(~F.col("kept")).select("doc_id").distinct()
