@@ -165,7 +165,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             folded = fold(list(tokens(page)))
             wrapper = align(wrapper, folded) if wrapper else folded
         fields = article_fields(wrapper)
-        if len(sample) == 1:  # nothing to compare: only the elements tell
+        if sample["html"].nunique() == 1:  # nothing to compare: only the elements tell
             fields = {path: kept for path, kept in fields.items() if kept or "!" in path}
         return pd.DataFrame({"host": [key[0]], "wrapper": [" ".join(map(str, wrapper))], "fields": [fields]})
 
