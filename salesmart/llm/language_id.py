@@ -22,6 +22,10 @@ UNKNOWN = "und"
 # Labelled documents per language that a model learns from. A language's character
 # statistics settle after a few hundred documents, so more would only cost time.
 TRAINING_ROWS = 3_000
+# How far the mean log-probability of a text's n-grams may lie below that of the labelled
+# documents. Texts in a learnt language stay within 1.1, others lie 2 or more below. Means
+# over few n-grams vary more: n of them may lie lower by the second number over sqrt(n).
+MAX_SHORTFALL, SHORT_TEXT_SHORTFALL = 1.5, 8.0
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, bits well spread: multiplicative hashing
 
@@ -52,23 +56,28 @@ def ngram_buckets(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probs[bucket, language]`` and the log prior of each language."""
+    """``log_probs[bucket, language]``, and of each language the log prior and the mean
+    log-probability of an n-gram in its labelled documents."""
 
     languages: list[str]
     log_probs: np.ndarray
     log_priors: np.ndarray
+    mean_log_probs: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The most probable language and its posterior probability; ``und`` and 0 for a
-        text without letters, and for any text if no language was learnt."""
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The most probable language, its posterior probability among the model's
+        languages, and whether the text looks like that language at all; ``und``, 0 and
+        false for a text without letters, and for any text if no language was learnt."""
         buckets = ngram_buckets(text)
         if not len(buckets) or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, False
         counts = np.bincount(buckets)  # sparse: only the buckets that occur are scored
         seen = counts.nonzero()[0]
         scores = counts[seen] @ self.log_probs[seen] + self.log_priors
         best = int(scores.argmax())
-        return self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
+        shortfall = self.mean_log_probs[best] - (scores[best] - self.log_priors[best]) / len(buckets)
+        familiar = shortfall <= MAX_SHORTFALL + SHORT_TEXT_SHORTFALL / np.sqrt(len(buckets))
+        return self.languages[best], float(1 / np.exp(scores - scores[best]).sum()), bool(familiar)
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
@@ -80,7 +89,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0)), np.zeros(0))
+        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0)), np.zeros(0), np.zeros(0))
     parts = 1_000_000
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(parts, -(-parts * rows // sizes[k])))])
     chosen = known.where(F.pmod("pick", F.lit(parts)) < share[F.col("lang")]).select("text", "lang")
@@ -100,16 +109,19 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int
     table = np.ones((1 << BUCKET_BITS, len(languages)))  # add-one smoothing
     table[counts["bucket"], counts["lang"].map(languages.index).astype(int)] += counts["n"]
     priors = np.array([sizes[name] for name in languages], float)
-    return LanguageModel(languages, np.log(table / table.sum(axis=0)), np.log(priors / priors.sum()))
+    # Each n-gram judged by the others, without itself, as those of a new text are.
+    means = ((table - 1) * np.log(np.maximum(table - 1, 1) / table.sum(axis=0))).sum(axis=0) / np.maximum(
+        (table - 1).sum(axis=0), 1)
+    return LanguageModel(languages, np.log(table / table.sum(axis=0)), np.log(priors / priors.sum()), means)
 
 
 def language_of(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
-    """A column of (``lang``, ``score``) for the texts of ``docs``; the model is broadcast."""
+    """A column of (``lang``, ``score``, ``familiar``) for the texts of ``docs``; the model is broadcast."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, familiar boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score", "familiar"])
 
     return predict(F.col(text))
 
@@ -124,9 +136,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents whose language is clear: those with letters in which one of the
-    model's languages is at least as probable as ``min_score``. A model that knows no
-    language drops nothing."""
+    """The documents whose language is clear: those with letters that look like one of the
+    model's languages, and in which it is at least as probable as ``min_score``. A model
+    that knows no language drops nothing."""
     if not model.languages:
         return docs
-    return docs.where(language_of(docs, model)["score"] >= min_score)
+    language = language_of(docs, model)
+    return docs.where(language["familiar"] & (language["score"] >= min_score))
