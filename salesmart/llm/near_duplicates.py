@@ -259,7 +259,8 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     links = (pairs.join(body.toDF("a", "text_a"), "a").join(body.toDF("b", "text_b"), "b")
              .where(compare("text_a", "text_b") >= min_similarity).select("a", "b"))
     same_text = signed.join(copies, "digest").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    classes = connected_components(links.union(same_text))
+    # Stored, as finding the components reads the links several times.
+    classes = connected_components(_stored(links.union(same_text), f"{folder}/links"))
 
     def compare_all(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates(["doc_id", "text"])
@@ -275,7 +276,7 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
 
     apart = _stored(_still_apart(met, classes), f"{folder}/apart")
     more = apart.join(body, "doc_id").groupBy("band", "key", "low", "high").applyInPandas(compare_all, "a long, b long")
-    classes = connected_components(classes.union(more))
+    classes = connected_components(_stored(classes.union(more), f"{folder}/all_links"))
     found = F.coalesce("component", "doc_id")
     return docs.select("doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", found.alias("class_id"), F.coalesce(found == F.col("doc_id"), F.lit(True)).alias("kept"))
