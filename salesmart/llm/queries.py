@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from salesmart.llm import (
     bpe,
     embedding_duplicates,
+    importance,
     language_id,
     main_text,
     near_duplicates,
     packing,
     quality,
+    quality_classifier,
     repeated_text,
     url_filter,
     warc,
@@ -23,6 +25,9 @@ from salesmart.llm.tokens import tokenizer_file
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
+# Most labelled documents are good, so only those that are clearly not fall below this.
+GOOD_SCORE = 0.3
+
 # Sites with a verdict of their own; a longer rule overrides a shorter one.
 SITE_RULES = (
     url_filter.site_rule("net", "/", "block"),
@@ -97,3 +102,19 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
                           F.sha2(bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents drawn for their likeness to the benchmark's texts, ranked, among all."""
+    return importance.draw_like_target(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is a good one. A fifth of them, chosen by id, is held out of
+    training, so its rows measure the accuracy."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    forest = quality_classifier.train(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    scored = quality_classifier.score_quality(docs, forest)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
