@@ -18,7 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.frames import shuffles_freed
 from salesmart.llm.url_filter import url_host
+from salesmart.sources.storage import new_job_dir
 
 # Pages of a host that its wrapper is inferred from, about. Templates vary little; what
 # these do not show is judged by the elements around it.
@@ -27,13 +29,19 @@ MAX_REPEATED_TOKENS = 12  # of a repeated group
 
 ARTICLE = {"article", "main"}
 # Elements whose text is not part of an article, and words that say so in a class, id or
-# role of any element.
+# role of any element, alone or beside words that only say what it looks like: the label
+# ``cookie-banner`` does, ``social-policy`` does not.
 OTHER_ELEMENTS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 OTHER_WORDS = {
     "ad", "ads", "advert", "advertisement", "sponsored", "promo", "banner", "nav", "navbar", "navigation", "menu",
     "breadcrumb", "breadcrumbs", "sidebar", "footer", "cookie", "cookies", "consent", "notice", "newsletter",
     "popup", "modal", "comment", "comments", "share", "social", "related",
 }
+LAYOUT_WORDS = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "container", "fixed", "group", "inner", "item",
+    "items", "left", "link", "links", "list", "main", "outer", "page", "panel", "posts", "primary", "right",
+    "secondary", "section", "site", "slot", "top", "widget", "wrap", "wrapper",
+}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
     "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -43,7 +51,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)""", re.DOTALL | re.IGNORECASE)
-_LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+_LABEL = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -55,6 +63,17 @@ class Token:
     text: str = ""
 
 
+def _labels(attributes: str) -> tuple[bool, bool]:
+    """Whether the labels of an element say that it is no article, and that it is one."""
+    other = article = False
+    for kind, value in _LABEL.findall(attributes):
+        for label in value.strip("\"'").lower().split():
+            words = set(re.findall("[a-z]+", label))
+            other = other or bool(words & OTHER_WORDS) and words <= OTHER_WORDS | LAYOUT_WORDS
+            article = article or kind.lower() == "role" and label in ARTICLE
+    return other, article
+
+
 def tokens(page: str) -> Iterator[Token]:
     """The tags and texts of a page in order, without comments, scripts and styles. An
     element in a path is marked ``!`` if its name or labels say that it is no article."""
@@ -78,10 +97,10 @@ def tokens(page: str) -> Iterator[Token]:
             while open_elements.pop()[0] != ends:
                 pass
         if not closing and name not in VOID:
-            words = {w.lower() for label in _LABEL.findall(attributes) for w in re.findall("[A-Za-z]+", label)}
-            inside = any(e in ARTICLE for e, _ in open_elements)
-            other = name in OTHER_ELEMENTS or words & OTHER_WORDS or (name == "header" and not inside)
-            open_elements.append((name, name + "!" * bool(other)))
+            other, article = _labels(attributes)
+            inside = any(label in ARTICLE for _, label in open_elements)
+            other = other or name in OTHER_ELEMENTS or (name == "header" and not inside)
+            open_elements.append((name, ("main" if article else name) + "!" * other))
         path = "/".join(label for _, label in open_elements)
 
 
@@ -151,13 +170,20 @@ def article_fields(wrapper: list[Part]) -> dict[str, bool]:
     return {path: "!" not in path and path in slots for path in paths}
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
+def infer_wrappers(pages: DataFrame, folder: str) -> DataFrame:
     """``host``, its ``wrapper`` as an expression, and ``fields``, from about 20 pages of
-    each host, evenly chosen by a hash."""
-    hosts = pages.select(url_host(F.col("url")).alias("host"), "html", F.xxhash64("url", "html").alias("pick")).dropna()
-    parts = 1_000_000
-    sizes = hosts.groupBy("host").agg(F.count("*").alias("n"))
-    chosen = hosts.join(sizes, "host").where(F.pmod("pick", F.lit(parts)) * F.col("n") < parts * PAGES_PER_WRAPPER)
+    each host, evenly chosen by a hash.
+
+    Which pages those are is found without their html. What is known of each host is stored
+    in ``folder``, so Spark knows its size and leaves the pages where they are if it is small.
+    """
+    spark, parts = pages.sparkSession, 1_000_000
+    hosts = pages.select(url_host(F.col("url")).alias("host"), "html", F.xxhash64("url", "page_id").alias("pick"))
+    with shuffles_freed(spark):
+        hosts.groupBy("host").agg(F.count("*").alias("n")).write.parquet(f"{folder}/hosts")
+    sizes = spark.read.schema("host string, n long").parquet(f"{folder}/hosts")
+    chosen = hosts.dropna().join(sizes, "host").where(
+        F.pmod("pick", F.lit(parts)) * F.col("n") < parts * PAGES_PER_WRAPPER)
 
     def infer(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
         wrapper = None
@@ -169,8 +195,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             fields = {path: kept for path, kept in fields.items() if kept or "!" in path}
         return pd.DataFrame({"host": [key[0]], "wrapper": [" ".join(map(str, wrapper))], "fields": [fields]})
 
-    return chosen.select("host", "html", "pick").groupBy("host").applyInPandas(
-        infer, "host string, wrapper string, fields map<string,boolean>")
+    schema = "host string, wrapper string, fields map<string,boolean>"
+    with shuffles_freed(spark):
+        (chosen.select("host", "html", "pick").groupBy("host").applyInPandas(infer, schema)
+         .write.parquet(f"{folder}/wrappers"))
+    return spark.read.schema(schema).parquet(f"{folder}/wrappers")
 
 
 def read_article(page: str | None, fields: dict[str, bool]) -> str:
@@ -202,6 +231,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def read(htmls: pd.Series, fields: pd.Series) -> pd.Series:
         return pd.Series([read_article(h, dict(f or {})) for h, f in zip(htmls, fields)], dtype=object)
 
-    wrappers = infer_wrappers(pages).select("host", "fields")
+    wrappers = infer_wrappers(pages, new_job_dir(pages.sparkSession, "main_text")).select("host", "fields")
     known = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).join(wrappers, "host", "left")
     return known.select("page_id", "url", F.pandas_udf(read, "string")("html", "fields").alias("text"))
