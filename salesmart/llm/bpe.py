@@ -1,46 +1,97 @@
 """Byte-level BPE over a whole corpus, encoding each distinct word once.
 
-Documents are dealt into blocks. Each block sends its distinct words, dealt out by a hash,
-to the tasks that encode them; there a word that many blocks hold is encoded once. The ids
-go back to the blocks, which put them in the order of their texts. Only distinct words
-travel, not every occurrence, and no task sees more than a block or a share of the words.
+Documents are read in chunks of a few MB. Each chunk sends its distinct words, dealt out by a
+hash, to the tasks that encode them; there a word that many chunks hold is encoded once. The
+ids are stored and go back to the chunks, which put them in the order of their texts. Only
+distinct words travel, not every occurrence, and no task holds more than a chunk and the ids
+of the words it has lately seen.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
+from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.frames import shuffle_partitions
-from salesmart.llm.tokens import byte_bpe, read_ranks, split_words
+from salesmart.llm.frames import shuffle_partitions, shuffles_freed
+from salesmart.llm.packing import WordIds, word_ids
+from salesmart.llm.tokens import read_ranks, split_words
+from salesmart.sources.storage import new_job_dir
 
-@cache
-def _token_bytes(path: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(path).items()}
+CHUNK_BYTES = 4 << 20  # of text; a longer text is a chunk of its own
 
 
-def _distinct_words(texts: pd.Series, shares: int) -> list[list[str]]:
-    """The distinct words of the texts in ``shares`` sorted lists, dealt by a hash."""
+@cache
+def _token_bytes(path: str) -> list[bytes]:
+    ranks = read_ranks(path)
+    table = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents in slices of about ``CHUNK_BYTES``, none of them empty."""
+    for batch in batches:
+        ends = np.cumsum(np.array(pa.compute.binary_length(batch["text"]).fill_null(0), np.int64))
+        first = 0
+        while first < len(batch):
+            before = ends[first - 1] if first else 0
+            after = max(first + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, "right")))
+            yield batch.slice(first, after - first)
+            first = after
+
+
+def _key(texts: list[str]) -> bytes:
+    """Equal for chunks of the same texts only."""
+    digest = hashlib.blake2b(digest_size=16)
+    for text in texts:
+        data = text.encode("utf-8", "surrogatepass")
+        digest.update(len(data).to_bytes(8, "little"))
+        digest.update(data)
+    return digest.digest()
+
+
+def _texts(chunk: pa.RecordBatch) -> list[str]:
+    return [text or "" for text in chunk["text"].to_pylist()]
+
+
+def _distinct_words(split: Iterable[list[str]], shares: int) -> list[list[str]]:
+    """The distinct words of split texts in ``shares`` sorted lists, dealt by a hash."""
     lists: list[list[str]] = [[] for _ in range(shares)]
-    for word in sorted({word for text in texts for word in split_words(text)}):
+    for word in sorted(set().union(*split)):
         lists[zlib.crc32(word.encode("utf-8", "surrogatepass")) % shares].append(word)
     return lists
 
 
-def _slices(joined, lengths: bytes):
-    """Undo a concatenation, given the unsigned 32-bit lengths of its parts."""
-    ends = accumulate(np.frombuffer(lengths, np.uint32).tolist(), initial=0)
-    return [joined[a:b] for a, b in pairwise(ends)]
+def _join(parts: list[bytes]) -> bytes:
+    """Byte strings as one, compressed, after their number and their lengths."""
+    lengths = np.fromiter(map(len, parts), "<u4", len(parts)).tobytes()
+    return zlib.compress(b"".join([len(parts).to_bytes(4, "little"), lengths, *parts]), 1)
+
 
+def _split(joined: bytes) -> list[bytes]:
+    """Undo ``_join``."""
+    data = zlib.decompress(joined)
+    first = 4 + 4 * int.from_bytes(data[:4], "little")
+    ends = accumulate(np.frombuffer(data[4:first], "<u4").tolist(), initial=first)
+    return [data[a:b] for a, b in pairwise(ends)]
 
-def _lengths(parts: list) -> bytes:
-    return np.fromiter(map(len, parts), np.uint32, len(parts)).tobytes()
+
+def _pack(chunk: pa.RecordBatch) -> bytes:
+    """The documents of a chunk, compressed."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(pa.RecordBatch.from_arrays([pa.concat_arrays([c]) for c in chunk.columns], schema=chunk.schema))
+    return sink.getvalue().to_pybytes()
 
 
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -49,38 +100,54 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     A null or empty text has no ids; repeated rows are encoded each; null ids are kept;
     columns other than ``doc_id`` and ``text`` are ignored. Names of special tokens inside
     a text are ordinary text.
+
+    The documents are read twice, and the shuffles of the first pass are gone when the second
+    begins. A chunk is known by its texts: if rows are dealt out otherwise in the second pass,
+    the chunks without an answer encode their words themselves.
     """
-    shares = shuffle_partitions(docs.sparkSession)
-    text = F.coalesce("text", F.lit(""))
-    blocks = docs.select("doc_id", text.alias("text"),
-                         F.pmod(F.xxhash64("doc_id", text), F.lit(shares)).cast("int").alias("block"))
-
-    def ask(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        lists = _distinct_words(block["text"], shares)
-        rows = [(key[0], share, "".join(words), _lengths(words)) for share, words in enumerate(lists) if words]
-        return pd.DataFrame(rows, columns=["block", "share", "words", "lengths"])
-
-    def encode(asked: pd.DataFrame) -> pd.DataFrame:
-        encoding, known, rows = byte_bpe(ranks_path), {}, []
-        for row in asked.itertuples():
-            words = _slices(row.words, row.lengths)
-            for word in words:
-                if word not in known:
-                    known[word] = np.array(encoding.encode_ordinary(word), np.uint32).tobytes()
-            ids = [known[word] for word in words]
-            rows.append((row.block, row.share, b"".join(ids), _lengths(ids)))
-        return pd.DataFrame(rows, columns=["block", "share", "ids", "lengths"])
-
-    def reassemble(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        lists, known = _distinct_words(block["text"], shares), {}
-        for row in answers.itertuples():
-            known.update(zip(lists[row.share], _slices(row.ids, row.lengths)))
-        ids = [np.frombuffer(b"".join([known[w] for w in split_words(text)]), np.int32) for text in block["text"]]
-        return pd.DataFrame({"doc_id": block["doc_id"], "ids": ids})
-
-    answers = (blocks.groupBy("block").applyInPandas(ask, "block int, share int, words string, lengths binary")
-               .groupBy("share").applyInPandas(encode, "block int, share int, ids binary, lengths binary"))
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+    spark, shares = docs.sparkSession, shuffle_partitions(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(_texts, _chunks(batches)):
+            lists, key = _distinct_words(map(split_words, chunk), shares), _key(chunk)
+            rows = [(share, _join([w.encode("utf-8", "surrogatepass") for w in words]))
+                    for share, words in enumerate(lists) if words]
+            if rows:
+                share, words = zip(*rows)
+                yield pa.record_batch([pa.array([key] * len(rows)), pa.array(share, pa.int32()), pa.array(words)],
+                                      ["chunk", "share", "words"])
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = word_ids(ranks_path)
+        for batch in batches:
+            ids = [[known[word.decode("utf-8", "surrogatepass")] for word in _split(words)] for words in batch["words"]]
+            yield pd.DataFrame({"chunk": batch["chunk"], "share": batch["share"], "ids": list(map(_join, ids))})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            yield pa.record_batch([pa.array([_key(_texts(chunk))]), pa.array([_pack(chunk)])], ["chunk", "documents"])
+
+    def reassemble(packed: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        done, known = [], WordIds(ranks_path)
+        for documents in packed["documents"]:
+            chunk = pa.ipc.open_stream(documents).read_all().combine_chunks()
+            words = list(map(split_words, _texts(chunk)))
+            if not known and len(answers):
+                lists = _distinct_words(words, shares)
+                for share, ids in zip(answers["share"], answers["ids"]):
+                    known.update(zip(lists[share], _split(ids)))
+            ids = [np.frombuffer(b"".join(map(known.__getitem__, text)), np.int32) for text in words]
+            done.append(pd.DataFrame({"doc_id": chunk["doc_id"].to_pandas(integer_object_nulls=True), "ids": ids}))
+        return pd.concat(done) if done else pd.DataFrame({"doc_id": [], "ids": []})
+
+    folder, schema = new_job_dir(spark, "encoded_words"), "chunk binary, share int, ids binary"
+    with shuffles_freed(spark):
+        (texts.mapInArrow(ask, "chunk binary, share int, words binary").repartition("share")
+         .mapInPandas(encode, schema).write.option("compression", "zstd").parquet(folder))
+    answers = spark.read.schema(schema).parquet(folder)
+    chunks = texts.mapInArrow(pack, "chunk binary, documents binary")
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
         reassemble, "doc_id long, ids array<int>")
 
 

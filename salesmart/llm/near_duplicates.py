@@ -17,6 +17,7 @@ Components of the links found are the classes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components, spanning_links
+from salesmart.llm.frames import shuffles_freed
 from salesmart.sources.storage import new_job_dir
 
 SHINGLE_WORDS = 5
@@ -249,13 +251,14 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     @F.pandas_udf("double")
     def compare(one: pd.Series, other: pd.Series) -> pd.Series:
         @lru_cache(64)  # a band's centre comes up again and again
-        def features(text: str) -> tuple[np.ndarray, ...]:
-            hashes, counts = shingles(text)
+        def features(packed: bytes) -> tuple[np.ndarray, ...]:
+            hashes, counts = shingles(_unpack(packed))
             return hashes, counts, rarity.value.weigh(hashes, counts)
 
         return pd.Series([similarity(features(x), features(y)) for x, y in zip(one, other)], dtype=float)
 
-    body = worded.select("doc_id", "text")
+    # Texts travel compressed, as those of a large group go to many tasks.
+    body = worded.select("doc_id", F.pandas_udf(_pack, "binary")("text").alias("text"))
     links = (pairs.join(body.toDF("a", "text_a"), "a").join(body.toDF("b", "text_b"), "b")
              .where(compare("text_a", "text_b") >= min_similarity).select("a", "b"))
     same_text = signed.join(copies, "digest").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
@@ -267,7 +270,8 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
         one, other = (group[group["block"] == group[side].iat[0]] for side in ("low", "high"))
         if not len(one) or not len(other):
             return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
-        linked = similarities(list(one["text"]), list(other["text"]), rarity.value) >= min_similarity - _ROUNDING
+        both = (list(map(_unpack, side["text"])) for side in (one, other))
+        linked = similarities(*both, rarity.value) >= min_similarity - _ROUNDING
         linked &= one["class"].to_numpy()[:, None] != other["class"].to_numpy()
         if not linked.any():
             return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
@@ -282,8 +286,17 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
         "doc_id", found.alias("class_id"), F.coalesce(found == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def _pack(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: zlib.compress(text.encode("utf-8", "surrogatepass"), 1))
+
+
+def _unpack(packed: bytes) -> str:
+    return zlib.decompress(packed).decode("utf-8", "surrogatepass")
+
+
 def _stored(table: DataFrame, path: str) -> DataFrame:
-    table.write.parquet(path)
+    with shuffles_freed(table.sparkSession):
+        table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
