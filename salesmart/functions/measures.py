@@ -1,12 +1,12 @@
 """Shared business measures and rounding rules.
 
-Money columns arrive as doubles holding at most four decimal places. Summing doubles
-across a cluster gives results that depend on the order of addition, so every sum here
-is exact: each value is split into whole units and ten-thousandths, both parts are
-summed as 64-bit integers, and the two sums are combined once as a decimal. The partial
-sums computed before a shuffle and the final merge are then exact and independent of
-partitioning, and the aggregation keeps fixed-width buffers (a decimal(28,4) buffer
-would make Spark use arbitrary-precision arithmetic per row, several times slower).
+Money columns arrive as doubles, nearly all of them with at most four decimal places.
+Summing doubles across a cluster gives results that depend on the order of addition, so
+every sum here is exact: each value is split into whole units and ten-thousandths, both
+parts are summed as 64-bit integers, and the two sums are combined once as a decimal. The
+partial sums computed before a shuffle and the final merge are then exact and independent
+of partitioning, without arbitrary-precision arithmetic per row. Only the few values with
+more decimal places are summed as decimals of twelve places.
 
 Two rounding rules are used:
 
@@ -24,6 +24,7 @@ from pyspark.sql.types import DecimalType
 
 # Money and fraction columns are summed in ten-thousandths (four decimal places).
 _PARTS = 10_000
+_SUM = DecimalType(38, 12)
 
 
 def col_of(c: str | Column) -> Column:
@@ -33,16 +34,20 @@ def col_of(c: str | Column) -> Column:
 def exact_sum(c: str | Column) -> Column:
     """Exact sum of a money column as a decimal; null when it has no non-null values.
 
-    Values are taken to four decimal places (as a cast to ``decimal(18,4)`` would).
-    Whole units sum without overflow up to 9.2e18; the ten-thousandths (0..10000 per
-    row) up to 9.2e14 rows.
+    Values are taken to twelve decimal places. Whole units sum without overflow up to
+    9.2e18; the ten-thousandths (0..10000 per row) up to 9.2e14 rows. A sum beyond that
+    is an error, never a wrong figure.
     """
     x = col_of(c).cast("double")
+    short = F.rint(x * float(_PARTS)) / float(_PARTS) == x
     whole = F.floor(x)
     parts = F.rint((x - whole) * F.lit(float(_PARTS))).cast("bigint")
-    return F.sum(whole).cast(DecimalType(34, 4)) + F.sum(parts).cast(DecimalType(34, 0)) * F.lit(
-        "0.0001"
-    ).cast(DecimalType(5, 4))
+    zero = F.lit(0).cast(_SUM)
+    shorts = F.sum(F.when(short, whole)).cast(_SUM) + (
+        F.sum(F.when(short, parts)).cast(DecimalType(30, 0)) * F.lit("0.0001").cast(DecimalType(5, 4))).cast(_SUM)
+    longs = F.sum(F.when(~short, x.cast(DecimalType(28, 12)))).cast(_SUM)
+    return F.when(shorts.isNotNull() | longs.isNotNull(),
+                  (F.coalesce(shorts, zero) + F.coalesce(longs, zero)).cast(_SUM))
 
 
 def round_away(x: Column, places: int) -> Column:
@@ -58,8 +63,8 @@ def money(sum_expr: Column, places: int = 2) -> Column:
 def ratio_pct(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """numerator / denominator x 100, rounded half away from zero; null when the
     denominator is 0 or null."""
-    # Of these widths Spark keeps 14 places of the quotient, so it is rounded only once.
-    wide = DecimalType(24, 4)
+    # Of these widths Spark keeps 12 places of the quotient, so it is rounded only once.
+    wide = DecimalType(26, 8)
     return round_away(F.try_divide((numerator * F.lit(100)).cast(wide), denominator.cast(wide)), places)
 
 

@@ -66,8 +66,11 @@ def resolve_versions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     agreed = top.where(F.col("_lo") == F.col("_hi"))
     winners = agreed.select(KEY, "loaded_at", "export_file", "_lo.*").select(*UPSERT_COLUMNS)
-    conflicted = top.where(F.col("_lo") != F.col("_hi")).select(KEY, "loaded_at", "export_file")
-    conflicts = keyed.join(conflicted, [KEY, "loaded_at", "export_file"], "left_semi")
+    conflicted = top.where(F.col("_lo") != F.col("_hi")).select(
+        F.col(KEY).alias("_key"), F.col("loaded_at").alias("_at"), F.col("export_file").alias("_file"))
+    # Rows read from files may lack the arrival time, so nulls are equal here.
+    same_version = F.col("loaded_at").eqNullSafe(F.col("_at")) & F.col("export_file").eqNullSafe(F.col("_file"))
+    conflicts = keyed.join(conflicted, (F.col(KEY) == F.col("_key")) & same_version, "left_semi")
     return winners, conflicts
 
 

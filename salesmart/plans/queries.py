@@ -23,11 +23,12 @@ from salesmart.operators import (
     quality,
     reports,
 )
-from salesmart.plans import pipeline, refresh
+from salesmart.plans import incremental, pipeline, refresh
 from salesmart.sources.csv_export import write_csv_export
 from salesmart.sources.serving import full_refresh, read_stored_columns
+from salesmart.sources.raw_export import read_raw_csv, write_raw_export
 from salesmart.sources.storage import new_job_dir
-from salesmart.sources.tables import SALES_SCHEMA, read_order_lines, read_raw_order_lines, read_table
+from salesmart.sources.tables import ORDER_LINE_COLUMNS, SALES_SCHEMA, read_order_lines, read_raw_order_lines, read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +272,7 @@ def cleaned_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     job = new_job_dir(spark, "load_sales_table")
     clean = pipeline.clean_job(_raw(spark, data_dir), job, write_quarantine=False, profile=False)
-    return pipeline.load_job(spark, clean.csv_path, f"{job}/serving").table
+    return pipeline.load_job(spark, clean.csv_path, f"{job}/serving", clean.audit["rows_out"]).table
 
 
 def refresh_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,6 +286,12 @@ def upsert_restated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["table"])
 
 
+def line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every order line with the period in which it was valid."""
+    cleaned = cleaning.clean_raw_export(_raw(spark, data_dir))
+    return incremental.history_job(cleaned, new_job_dir(spark, "line_version_history"))
+
+
 # Order lines: derived columns, checks and profiles ----------------------------------
 
 
@@ -429,3 +436,17 @@ def generate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "customers"),
     )
     return generate.generate_order_lines(orders, read_table(spark, data_dir, "product_catalog"))
+
+
+ORDERS_PER_CUSTOMER = 6
+
+
+def generate_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A synthetic export for the data's customers, written as CSV files and read back as
+    text."""
+    customers = read_table(spark, data_dir, "customers")
+    orders = generate.generate_orders(read_table(spark, data_dir, "ship_modes"), read_table(spark, data_dir, "geography"),
+                                      customers, n_orders=ORDERS_PER_CUSTOMER * customers.count())
+    path = new_job_dir(spark, "generate_raw_export")
+    write_raw_export(generate.generate_order_lines(orders, read_table(spark, data_dir, "product_catalog")), path)
+    return read_raw_csv(spark, path, multi_line=True).select(*ORDER_LINE_COLUMNS)

@@ -67,7 +67,10 @@ def full_refresh(df: DataFrame, path: str, partition_by: str = PARTITION_COLUMN)
         .partitionBy(partition_by)
         .parquet(path)
     )
-    return int(written.get["rows"])
+    rows = int(written.get["rows"])
+    if not rows:  # no year, no file: keep the columns of the empty table
+        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("append").parquet(path)
+    return rows
 
 
 def read_serving_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -91,14 +94,15 @@ class VerifiedLoad:
 
 
 def load_and_verify(df: DataFrame, path: str, schema: StructType,
-                    partition_by: str = PARTITION_COLUMN) -> VerifiedLoad:
-    """Full refresh, then count the table as read back from storage against the rows
-    the write observed.
+                    partition_by: str = PARTITION_COLUMN, expected_rows: int | None = None) -> VerifiedLoad:
+    """Full refresh, then count the table as read back from storage against
+    ``expected_rows``, by default the rows that the write observed.
 
     Raises ``RowCountMismatch`` naming both counts when they differ.
     """
     spark = df.sparkSession
-    source_rows = full_refresh(df, path, partition_by)
+    written = full_refresh(df, path, partition_by)
+    source_rows = written if expected_rows is None else expected_rows
     loaded = read_serving_table(spark, path, schema)
     loaded_rows = loaded.count()
     if source_rows != loaded_rows:

@@ -30,8 +30,14 @@ from salesmart.sources.tables import CLEANED_COLUMNS, RAW_EXPORT_SCHEMA
 
 def read_export_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None,
                        file_format: str = "parquet") -> DataFrame:
-    """Export rows as a stream from the files of ``landing_dir``; CSV files have headers."""
-    reader = spark.readStream.schema(RAW_EXPORT_SCHEMA).option("latestFirst", "false").option("header", "true")
+    """Export rows as a stream from the files of ``landing_dir``.
+
+    A stream binds the columns of CSV files by position, so their headers must be the raw
+    export's column names in its order; a file with other headers stops the stream."""
+    reader = spark.readStream.schema(RAW_EXPORT_SCHEMA).option("latestFirst", "false")
+    if file_format == "csv":
+        reader = reader.options(header=True, enforceSchema=False, quote='"', escape='"', multiLine=True,
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     return reader.format(file_format).load(landing_dir)

@@ -105,8 +105,8 @@ def _key(row):
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False,
-                     tol: float = 0.0101):
-    """Rows equal up to ``tol`` on floats (last-place differences of rounded values)."""
+                     tol: float = 0.0):
+    """Rows equal, floats up to ``tol`` and a billionth of their size."""
     assert len(actual) == len(expected), (len(actual), len(expected))
     if not ordered:
         actual = sorted(actual, key=_key)
