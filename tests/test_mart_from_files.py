@@ -50,7 +50,7 @@ def exports(tmp_path):
     folder.mkdir()
     write_csv(folder / "a.csv", EXPORT_HEADERS, LINES[:1], "utf-8")
     write_csv(folder / "b.csv", EXPORT_HEADERS[::-1], LINES, "latin-1")
-    write_csv(folder / "c.csv", [h for h in EXPORT_HEADERS if h != "Discount"], LINES[2:], "utf-8")
+    write_csv(folder / "c d%2F+é.csv", [h for h in EXPORT_HEADERS if h != "Discount"], LINES[2:], "utf-8")
     return str(folder)
 
 
