@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.frames import shuffle_partitions, shuffles_freed
-from salesmart.llm.packing import WordIds, word_ids
+from salesmart.llm.packing import WordIds
 from salesmart.llm.tokens import read_ranks, split_words
 from salesmart.sources.storage import new_job_dir
 
-CHUNK_BYTES = 4 << 20  # of text; a longer text is a chunk of its own
+CHUNK_BYTES = 8 << 20  # of text; a longer text is a chunk of its own
 
 
 @cache
@@ -66,8 +66,11 @@ def _texts(chunk: pa.RecordBatch) -> list[str]:
 
 def _distinct_words(split: Iterable[list[str]], shares: int) -> list[list[str]]:
     """The distinct words of split texts in ``shares`` sorted lists, dealt by a hash."""
+    distinct: set[str] = set()
+    for words in split:
+        distinct.update(words)
     lists: list[list[str]] = [[] for _ in range(shares)]
-    for word in sorted(set().union(*split)):
+    for word in sorted(distinct):
         lists[zlib.crc32(word.encode("utf-8", "surrogatepass")) % shares].append(word)
     return lists
 
@@ -106,7 +109,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     the chunks without an answer encode their words themselves.
     """
     spark, shares = docs.sparkSession, shuffle_partitions(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    documents = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in map(_texts, _chunks(batches)):
@@ -119,7 +122,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
                                       ["chunk", "share", "words"])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = word_ids(ranks_path)
+        known = WordIds(ranks_path)
         for batch in batches:
             ids = [[known[word.decode("utf-8", "surrogatepass")] for word in _split(words)] for words in batch["words"]]
             yield pd.DataFrame({"chunk": batch["chunk"], "share": batch["share"], "ids": list(map(_join, ids))})
@@ -130,23 +133,23 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def reassemble(packed: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         done, known = [], WordIds(ranks_path)
-        for documents in packed["documents"]:
-            chunk = pa.ipc.open_stream(documents).read_all().combine_chunks()
-            words = list(map(split_words, _texts(chunk)))
+        for chunk_bytes in packed["documents"]:
+            chunk = pa.ipc.open_stream(chunk_bytes).read_all().combine_chunks()
+            texts = _texts(chunk)
             if not known and len(answers):
-                lists = _distinct_words(words, shares)
+                lists = _distinct_words(map(split_words, texts), shares)
                 for share, ids in zip(answers["share"], answers["ids"]):
                     known.update(zip(lists[share], _split(ids)))
-            ids = [np.frombuffer(b"".join(map(known.__getitem__, text)), np.int32) for text in words]
+            ids = [np.frombuffer(known.encode(text), np.int32) for text in texts]
             done.append(pd.DataFrame({"doc_id": chunk["doc_id"].to_pandas(integer_object_nulls=True), "ids": ids}))
         return pd.concat(done) if done else pd.DataFrame({"doc_id": [], "ids": []})
 
     folder, schema = new_job_dir(spark, "encoded_words"), "chunk binary, share int, ids binary"
     with shuffles_freed(spark):
-        (texts.mapInArrow(ask, "chunk binary, share int, words binary").repartition("share")
+        (documents.mapInArrow(ask, "chunk binary, share int, words binary").repartition("share")
          .mapInPandas(encode, schema).write.option("compression", "zstd").parquet(folder))
     answers = spark.read.schema(schema).parquet(folder)
-    chunks = texts.mapInArrow(pack, "chunk binary, documents binary")
+    chunks = documents.mapInArrow(pack, "chunk binary, documents binary")
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
         reassemble, "doc_id long, ids array<int>")
 
