@@ -12,18 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.functions.names import clean_names
 from salesmart.operators import (
     analytics,
+    baskets,
     cleaning,
     conformance,
     consistency,
+    customers,
     dashboard,
     features,
+    forecast,
     generate,
+    margins,
     monitoring,
     profiling,
     quality,
+    repair,
     reports,
 )
-from salesmart.plans import incremental, pipeline, refresh
+from salesmart.plans import incremental, pipeline, refresh, scripts, star_schema
 from salesmart.sources.csv_export import write_csv_export
 from salesmart.sources.serving import full_refresh, read_stored_columns
 from salesmart.sources.raw_export import read_raw_csv, write_raw_export
@@ -138,6 +143,22 @@ def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.customer_repeat_rate(_lines(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_lines(spark, data_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_rfm_scores(_lines(spark, data_dir))
+
+
+def region_margin_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return margins.region_margin_drivers(_lines(spark, data_dir))
+
+
+def forecast_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_monthly_revenue(_lines(spark, data_dir))
+
+
 # Dashboard datasets -----------------------------------------------------------------
 
 
@@ -412,6 +433,22 @@ def bi_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.bi_report_refresh(_lines(spark, data_dir), new_job_dir(spark, "bi_report_refresh"))
 
 
+def run_analysis_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standing questions about sales, each answer stored as a table."""
+    return scripts.run_script(_lines(spark, data_dir), scripts.SALES_QUESTIONS.read_text(encoding="utf-8"),
+                              new_job_dir(spark, "run_analysis_script"))
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star_schema.build_star_schema(_lines(spark, data_dir), new_job_dir(spark, "build_star_schema"))
+
+
+def repair_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines with repaired labels, as written by the repair job."""
+    tables = [read_table(spark, data_dir, name) for name in ("geography", "customers", "product_catalog")]
+    return refresh.repair_job(_lines(spark, data_dir), *tables, new_job_dir(spark, "repair_order_lines"))
+
+
 # Synthetic data ---------------------------------------------------------------------
 
 

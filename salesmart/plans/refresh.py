@@ -1,4 +1,4 @@
-"""Refresh jobs for the dashboard and the BI report, the upsert job, and SQL access.
+"""Refresh jobs for the dashboard and the BI report, the repair and upsert jobs, and SQL access.
 
 The dashboard's four datasets and the BI report's six each come from one scan of the
 serving table: a single grouping-sets aggregation computes, say, the overall,
@@ -9,6 +9,7 @@ aggregated result is checkpointed and split into the datasets.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterable
 
@@ -16,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import exact_sum, money, ratio_pct, round_away, ship_days
-from salesmart.operators import reports, upsert
+from salesmart.operators import repair, reports, upsert
 from salesmart.operators.analytics import month_label
 from salesmart.sources.storage import cut_lineage
 
+log = logging.getLogger(__name__)
+
 
 def _join(base: str, *parts: str) -> str:
     if "://" in base:
@@ -215,6 +218,24 @@ def run_sql(lines: DataFrame, statement: str, view: str = "sales") -> DataFrame:
     return lines.sparkSession.sql(statement)
 
 
+# --------------------------------------------------------------------------- repair
+
+
+def repair_job(lines: DataFrame, geography: DataFrame, customers: DataFrame, product_catalog: DataFrame,
+               out_dir: str) -> DataFrame:
+    """Write the lines with repaired labels (``order_lines``) and the number of values
+    repaired per column (``repair_counts``), and return the lines as stored."""
+    spark = lines.sparkSession
+    repaired = repair.repair_order_lines(lines, geography, customers, product_catalog)
+    path = _join(out_dir, "order_lines")
+    repaired.write.mode("overwrite").parquet(path)
+    stored = spark.read.schema(repaired.schema).parquet(path)
+    counts = repair.repair_counts(stored).collect()  # one row for each repaired column
+    spark.createDataFrame(counts).coalesce(1).write.mode("overwrite").parquet(_join(out_dir, "repair_counts"))
+    log.info("values repaired: %s", {r["column_name"]: r["repaired_values"] for r in counts})
+    return stored
+
+
 # --------------------------------------------------------------------------- upsert
 
 
