@@ -5,10 +5,15 @@ most of each product. A tile of vector pairs adds up the products a few coordina
 time; the lengths of what is left of two vectors bound what the rest can still add, and the
 tile stops once no pair can reach the threshold. Vectors are sorted along the first
 component, so most tiles compare vectors that lie apart and stop early.
+
+The same bound decides which vectors meet at all. Unit vectors whose cosine reaches the
+threshold lie close together, so in every coordinate too. The first coordinates are cut into
+cells of that width, and a vector only travels to its own cell and those beside it.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +28,8 @@ MIN_COSINE = 0.95
 BLOCK_VECTORS = 4_096  # compared with as many others in one group
 TILE_VECTORS = 512
 STEP = 16  # coordinates added at a time
+CELL_AXES = 2  # coordinates cut into cells
+MIN_CELL = 0.1  # narrower cells would be many
 _ROUNDING = 1e-9
 
 
@@ -51,6 +58,34 @@ def principal_components(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh(sums["value"].to_numpy().reshape(side, side))[1][:, ::-1]
 
 
+def _cells(vectors: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
+    """``vec_id``, ``embedding`` and the cell (``x``, ``y``) of every vector."""
+    leading = np.ascontiguousarray(axes[:, :CELL_AXES].T)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                unit = _unit_vectors(batch["embedding"])
+                # Row by row, so that a vector's cell does not depend on its batch.
+                cells = [np.floor((unit * axis).sum(axis=1) / width).astype(int) for axis in leading]
+                yield batch.assign(x=cells[0], y=cells[1] if len(cells) > 1 else 0)
+
+    return vectors.select("vec_id", "embedding").mapInPandas(place, "vec_id long, embedding array<double>, x int, y int")
+
+
+def _meetings(cells: Counter) -> list[tuple[int, int, int, int, list[tuple[int, int]]]]:
+    """For every cell its first block, its number of blocks, and the blocks that its vectors
+    have to meet, as ranges: its own and those of the cells beside it."""
+    ranges, first = {}, 0
+    for cell, n in sorted(cells.items()):
+        blocks = -(-n // BLOCK_VECTORS)
+        ranges[cell] = (first, first + blocks - 1)
+        first += blocks
+    steps = [(i, j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
+    return [(x, y, low, high - low + 1, [ranges[x + i, y + j] for i, j in steps if (x + i, y + j) in ranges])
+            for (x, y), (low, high) in ranges.items()]
+
+
 def _tile(x: np.ndarray, y: np.ndarray, rest_x: np.ndarray, rest_y: np.ndarray, least: float) -> np.ndarray | None:
     """Which pairs reach ``least``; None if it stopped early because none can."""
     product = np.zeros((len(x), len(y)))
@@ -93,40 +128,53 @@ def _compare(pair: pd.DataFrame, axes: np.ndarray, least: float) -> Iterator[pd.
                     yield pd.DataFrame({"vec_id": others[b], "low": others[b], "n": linked.sum(axis=0)})
 
 
+def _links(vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """Links among sound vectors of one length, as ``vec_id``, ``low`` (another vector of its
+    component) and ``n`` (links to add to its number)."""
+    spark = vectors.sparkSession
+    turned = principal_components(vectors)
+    axes = spark.sparkContext.broadcast(turned)
+    width = max(np.sqrt(max(2 - 2 * min_cosine, 0)), MIN_CELL) + _ROUNDING
+    placed = _cells(vectors, turned, width)
+    # At most a few hundred cells, as coordinates lie between -1 and 1.
+    cells = Counter({(r["x"], r["y"]): r["count"] for r in placed.groupBy("x", "y").count().collect()})
+    meetings = spark.createDataFrame(_meetings(cells),
+                                     "x int, y int, first int, blocks int, near array<struct<low: int, high: int>>")
+
+    def compare(pair: pd.DataFrame) -> pd.DataFrame:
+        found = list(_compare(pair, axes.value, min_cosine))
+        if not found:
+            return pd.DataFrame({"vec_id": [], "low": [], "n": []}, dtype=np.int64)
+        return pd.concat(found).groupby(["vec_id", "low"], as_index=False)["n"].sum()
+
+    # Each pair of blocks meets in one group of bounded size.
+    block = (F.col("first") + F.pmod(F.xxhash64("vec_id"), "blocks")).cast("int")
+    others = F.flatten(F.transform("near", lambda r: F.sequence(r["low"], r["high"])))
+    met = placed.join(F.broadcast(meetings), ["x", "y"]).select(
+        "vec_id", "embedding", block.alias("block"), F.explode(others).alias("with"))
+    pairs = met.select("vec_id", "embedding", "block", F.least("block", "with").alias("low"),
+                       F.greatest("block", "with").alias("high"))
+    return cut_lineage(pairs.groupBy("low", "high").applyInPandas(compare, "vec_id long, low long, n long"))
+
+
 def link_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``vec_id``, ``n_links`` (other vectors with a cosine of at least ``min_cosine``),
     ``component_id`` (the smallest id reachable over links) and ``kept`` (whether that is
     the vector itself), one row per row of ``vectors``.
 
     Vectors that are null, empty, zero, or hold a null or non-finite number link with
-    nothing, nor do those without an id or with another number of coordinates than most.
-    Rows that share an id do not link with each other. Other columns are ignored.
+    nothing, nor do those without an id. Vectors link only with others of as many
+    coordinates. Rows that share an id do not link with each other. Other columns are ignored.
     """
     number = F.col("embedding").cast("array<double>")
     usable = F.forall(number, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     sound = vectors.select("vec_id", number.alias("embedding")).where(
         F.col("vec_id").isNotNull() & usable & F.exists(number, lambda v: v != 0))
-    sizes = sound.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n")).orderBy(
-        F.desc("n"), "size").first()
-    if not sizes:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
-    sound = sound.where(F.size("embedding") == sizes["size"])
-    blocks = -(-sizes["n"] // BLOCK_VECTORS)
-    axes = vectors.sparkSession.sparkContext.broadcast(principal_components(sound))
-
-    def compare(pair: pd.DataFrame) -> pd.DataFrame:
-        found = list(_compare(pair, axes.value, min_cosine))
-        if not found:
-            return pd.DataFrame({"vec_id": [], "low": [], "n": []}, dtype=np.int64)
-        return pd.concat(found).groupby(["vec_id", "low"], as_index=False)["n"].sum()
-
-    # Each pair of blocks meets in one group of bounded size.
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    met = sound.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    pairs = met.select("vec_id", "embedding", "block", F.least("block", "with").alias("low"),
-                       F.greatest("block", "with").alias("high"))
-    found = cut_lineage(pairs.groupBy("low", "high").applyInPandas(compare, "vec_id long, low long, n long"))
+    # One comparison for each length; a table of embeddings has one, or one for each model.
+    lengths = [r[0] for r in sound.groupBy(F.size("embedding")).count().where("count > 1").collect()]
+    found = vectors.sparkSession.createDataFrame([], "vec_id long, low long, n long")
+    for length in lengths:
+        found = found.unionByName(_links(sound.where(F.size("embedding") == length), min_cosine))
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     classes = connected_components(found.select("vec_id", "low")).withColumnRenamed("node", "vec_id")
     component = F.coalesce("component", "vec_id")
