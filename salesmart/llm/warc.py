@@ -29,6 +29,8 @@ MIN_REVISIT_BYTES = 100
 # Neighbouring records are read together, across gaps up to the first size, in reads up to
 # the second.
 MAX_GAP_BYTES, MAX_READ_BYTES = 64 << 10, 8 << 20
+# What one task reads, about.
+TASK_BYTES = 32 << 20
 
 INDEX = ("page_id long, url string, payload_digest string, record_type string, "
          "archive string, offset long, length long")
@@ -147,7 +149,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORDS.split(", ")]).astype(
                     {"page_id": "Int64", "refers_to": "Int64"})
 
-    places = index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    # The index rows are tiny, so the number of tasks must come from the bytes they stand for.
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES) or 1
+    places = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
     return places.sortWithinPartitions("archive", "offset").mapInPandas(read, RECORDS)
 
 
