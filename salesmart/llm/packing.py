@@ -24,6 +24,8 @@ from salesmart.sources.storage import new_job_dir
 SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 32
 END_OF_DOCUMENT = 1
+# The vocabulary's special token: its name inside a text stands for its id.
+SPECIAL_NAME, SPECIAL_ID = "<|endoftext|>", 50256
 # Pieces that one merging task takes in, each shorter than a sequence.
 MERGED_PIECES = 8_000
 # Distinct words whose ids a Python worker remembers; it then starts afresh.
@@ -128,7 +130,8 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, split_words(text)))
+        parts = (b"".join(map(self.__getitem__, split_words(part))) for part in text.split(SPECIAL_NAME))
+        return np.array([SPECIAL_ID], "<u4").tobytes().join(parts)
 
 
 @cache
@@ -164,7 +167,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = SEQUENCE_TOKENS
     place: ``sequence_id`` and ``offset``. Sequences are full but for a few at the end
     whose lengths are powers of two, so nothing is padded. A null or empty text is just
     its end mark; repeated rows and null ids are packed like any other; columns other than
-    ``doc_id`` and ``text`` are ignored; an empty table gives no rows.
+    ``doc_id`` and ``text`` are ignored; an empty table gives no rows. The name of the special
+    token inside a text becomes that token.
 
     The first pass is written to the shared job folder, so tokenising happens once and
     survives the loss of an executor.
