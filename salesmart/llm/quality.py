@@ -1,8 +1,8 @@
 """Document quality rules, judged line by line first.
 
-Lines that look like navigation, strings of symbols or page boilerplate are taken out; a
-document that loses too much of its text that way is rejected, as are very short and very
-repetitive ones. Everything is Spark's own expressions over one row: no shuffle, no Python.
+Lines that look like navigation, strings of symbols or page boilerplate are taken out, and
+so are menus that give each entry a line of its own; a document that loses too much of its
+text that way is rejected, as are very short and very repetitive ones. Everything is Spark's own expressions over one row: no shuffle, no Python.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from salesmart.llm.frames import bind, free_name
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
+PUNCTUATION = r"[^\p{L}\p{M}\p{N}\s]"
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50  # of the words
@@ -24,6 +25,10 @@ MAX_SYMBOL_SHARE = 0.1  # of a line's characters
 # words, make it a menu.
 MENU_SEPARATOR = r"\s[|›»•·]\s"
 MENU_SEPARATORS, MENU_WORDS = 2, 5
+# A menu may also stand one entry to a line: this many lines in a row, blank ones aside, of
+# so few words and without a mark at the end that sentences, verses and lists have.
+MENU_LINES, MENU_LINE_WORDS = 8, 3
+SENTENCE_END = r"[.!?,;:\u2026][\"'\u201D\u2019\u00BB)]*[\x20\x09-\x0D]*$"
 # What pages say about themselves rather than about their subject. Only short lines are
 # taken for boilerplate: prose may mention a cookie policy too.
 BOILERPLATE = (
@@ -60,14 +65,36 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < 4, 0).otherwise(bind(bind(ordered, repeated_starts), covered))
 
 
+def at_most_words(line: Column, n: int) -> Column:
+    """Whether ``line`` has no more than ``n`` words; reads no further than these."""
+    return line.rlike(rf"^[\x20\x09-\x0D]*+(?:{WORD}++{WHITE_SPACE}+){{0,{n - 1}}}+{WORD}*+[\x20\x09-\x0D]*+$")
+
+
 def line_fails(line: Column) -> Column:
-    """Whether a line is a menu, mostly symbols, or page boilerplate."""
-    n_words = F.size(words_of(line))
+    """Whether a line is a menu, mostly symbols or other punctuation, or page boilerplate."""
     separators = F.regexp_count(line, F.lit(MENU_SEPARATOR))
-    menu = (separators >= MENU_SEPARATORS) & (separators * MENU_WORDS >= n_words)
+    menu = (separators >= MENU_SEPARATORS) & (separators * MENU_WORDS >= F.size(words_of(line)))
     symbols = F.regexp_count(line, F.lit(SYMBOL)) > F.length(line) * MAX_SYMBOL_SHARE
-    boilerplate = F.lower(line).rlike("|".join(BOILERPLATE)) & (n_words <= BOILERPLATE_WORDS)
-    return menu | symbols | boilerplate
+    punctuation = 2 * F.regexp_count(line, F.lit(PUNCTUATION)) > F.length(line)
+    boilerplate = at_most_words(line, BOILERPLATE_WORDS) & F.lower(line).rlike("|".join(BOILERPLATE))
+    return boilerplate | menu | symbols | punctuation
+
+
+def menu_lines(lines: Column) -> Column:
+    """For each line, whether it belongs to a menu of one entry a line."""
+    kind = F.array_join(F.transform(lines, lambda line: F.when(~line.rlike(WORD), " ").when(
+        at_most_words(line, MENU_LINE_WORDS) & ~line.rlike(SENTENCE_END), "m").otherwise(".")), "")
+
+    def run(kinds: Column) -> Column:  # the lines up to the next one of prose, and that line
+        entries = F.length(F.replace(kinds, F.lit(" "), F.lit("")))
+        return F.concat(F.array_repeat(entries >= MENU_LINES, F.length(kinds)), F.array(F.lit(False)))
+
+    return F.flatten(F.transform(F.split(kind, "[.]"), run))
+
+
+def without_failing_lines(lines: Column) -> Column:
+    return bind(menu_lines(lines), lambda in_menu: F.array_join(
+        F.filter(lines, lambda line, i: ~F.get(in_menu, i) & ~line_fails(line)), "\n"))
 
 
 def _word_chars(text: Column) -> Column:
@@ -87,7 +114,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.regexp_count(body, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         bind(worded, lambda w: F.size(w) - F.size(F.array_distinct(w))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col(words)).cast("long").alias("n_repeat_words"),
-        F.array_join(F.filter(lines, lambda line: ~line_fails(line)), "\n").alias("cleaned"),
+        bind(lines, without_failing_lines).alias("cleaned"),
     )).drop(words)
     q = F.col(name)
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])
