@@ -1,10 +1,10 @@
 """Conformance of order lines to the master dimensions: ship-mode lead times,
 the product catalogue and the geography of delivery places.
 
-Each check is one join of the fact table with a small dimension. The dimension is
-broadcast after its size has been checked (``broadcast_if_small``), so the fact table
-is streamed once and never shuffled; a dimension beyond the limit falls back to a
-shuffled join. Only failing lines are returned.
+Each check is one join of the fact table with a small dimension. Spark broadcasts the
+dimension as long as its bytes are below ``spark.sql.autoBroadcastJoinThreshold``, so the
+fact table is streamed once and never shuffled; a larger dimension gets a shuffled join.
+Only failing lines are returned.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.joins import broadcast_if_small
 from salesmart.functions.measures import ratio_pct, ship_days
 
 CATALOG_FIELDS = ("product_name", "category", "sub_category")
@@ -21,12 +20,10 @@ CATALOG_FIELDS = ("product_name", "category", "sub_category")
 def lead_time_conformance(lines: DataFrame, ship_modes: DataFrame) -> DataFrame:
     """Lines whose ship mode is unknown, a date is missing, or whose lead time lies
     outside the mode's [min_days, max_days] (ends allowed)."""
-    modes = broadcast_if_small(
-        ship_modes.select(
-            F.col("ship_mode").alias("_mode"),
-            F.col("min_days").alias("_min_days"),
-            F.col("max_days").alias("_max_days"),
-        )
+    modes = ship_modes.select(
+        F.col("ship_mode").alias("_mode"),
+        F.col("min_days").alias("_min_days"),
+        F.col("max_days").alias("_max_days"),
     )
     days = ship_days().cast("int")
     joined = lines.select("row_id", "order_id", "ship_mode", days.alias("order_to_ship_days")).join(
@@ -47,10 +44,8 @@ def lead_time_conformance(lines: DataFrame, ship_modes: DataFrame) -> DataFrame:
 def catalog_conformance(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines whose product id is unknown, or whose name, category or sub-category
     differ from the catalogue (null differs from any value; text compared exactly)."""
-    cat = broadcast_if_small(
-        catalog.select(
-            F.col("product_id").alias("_pid"), *[F.col(c).alias(f"_cat_{c}") for c in CATALOG_FIELDS]
-        )
+    cat = catalog.select(
+        F.col("product_id").alias("_pid"), *[F.col(c).alias(f"_cat_{c}") for c in CATALOG_FIELDS]
     )
     joined = lines.select("row_id", "product_id", *CATALOG_FIELDS).join(
         cat, F.col("product_id") == F.col("_pid"), "left"
@@ -69,7 +64,7 @@ def catalog_conformance(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def geography_conformance(lines: DataFrame, geography: DataFrame) -> DataFrame:
     """Lines whose (region, state, city) equals no known place; any null fails."""
-    places = broadcast_if_small(geography.select("region", "state", "city").distinct())
+    places = geography.select("region", "state", "city").distinct()
     return lines.select("row_id", "region", "state", "city").join(
         places, ["region", "state", "city"], "left_anti"
     ).select("row_id", "region", "state", "city")
@@ -125,9 +120,7 @@ def line_price_conformance(lines: DataFrame, catalog: DataFrame,
     Lines with an unknown product, no sales or no positive quantity are not judged here
     (``catalog_conformance`` reports unknown products).
     """
-    cat = broadcast_if_small(
-        catalog.select(F.col("product_id").alias("_pid"), "min_price", "max_price")
-    )
+    cat = catalog.select(F.col("product_id").alias("_pid"), "min_price", "max_price")
     priced = lines.where((F.col("quantity") > 0) & F.col("sales").isNotNull()).select(
         "row_id", "product_id", (F.col("sales") / F.col("quantity")).alias("_unit")
     ).join(cat, F.col("product_id") == F.col("_pid"))
@@ -165,9 +158,7 @@ def lead_time_breach_rate(lines: DataFrame, ship_modes: DataFrame) -> DataFrame:
     and are left to ``lead_time_conformance``. One broadcast join (size-checked) and one
     grouped aggregation.
     """
-    modes = broadcast_if_small(
-        ship_modes.select(F.col("ship_mode").alias("_mode"), "min_days", "max_days")
-    )
+    modes = ship_modes.select(F.col("ship_mode").alias("_mode"), "min_days", "max_days")
     days = ship_days()
     judged = lines.where(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()).select(
         "ship_mode",
