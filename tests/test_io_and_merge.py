@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from salesmart.operators import analytics, cleaning, quality, upsert
@@ -281,3 +282,12 @@ def test_dirty_csv_through_the_whole_job(spark, scratch):
     checks = {r["check_name"]: r["passed"] for r in quality.quality_suite(cleaned, cleaned).collect()}
     assert checks["no_nulls_in_critical_columns"] is False   # row 6 lost its sales
     assert checks["profit_margin_range"] is False            # row 8 loses twice its sales
+
+
+def test_full_refresh_writes_years_side_by_side(spark, sf001, scratch, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet",
+                        lambda self, *args, **kw: (seen.append(int(spark.conf.get(setting))), write(self, *args, **kw))[1])
+    before = spark.conf.get(setting)
+    full_refresh(derive_columns(read_order_lines(spark, sf001)), f"{scratch}/years")
+    assert seen[0] > 0 and spark.conf.get(setting) == before
