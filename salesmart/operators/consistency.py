@@ -28,33 +28,25 @@ HEADER_FIELDS = (
 )
 
 
-# Fields compared directly (fixed-width values); text fields are compared through two
-# independent 64-bit fingerprints so the aggregation keeps fixed-width buffers and runs
-# as a hash aggregation (min/max of text would force a sort-based one). Two different
-# texts agree on both fingerprints with probability about 2^-128.
-_FIXED_WIDTH = ("order_date", "ship_date")
-
-
-def _fingerprints(v: Column) -> list[Column]:
-    return [F.xxhash64(v), F.xxhash64(F.lit("salesmart"), v)]
+# Dates are compared as day numbers, null as one that no date has; text fields are compared
+# through 64-bit hashes, null hashed as a value, so the aggregation keeps two numbers a field
+# and runs as a hash aggregation (min/max of text would force a sort-based one). Two different
+# texts of an order have equal hashes with probability 2^-64.
+_DATES = ("order_date", "ship_date")
+_NO_DAY = 1 << 40
 
 
 def _conflicts(c: str) -> Column:
     """Within a group, more than one distinct value, null counting as a value.
 
-    Expressed with min, max and counts (all merge map-side) rather than a distinct
-    count, which would make Spark expand every row once per field.
+    Expressed with min and max (which merge map-side) rather than a distinct count, which would make Spark expand every row once per field.
     """
     v = F.col(c)
-    if c in _FIXED_WIDTH:
-        several_values = F.min(v) != F.max(v)
+    if c in _DATES:
+        number = F.coalesce(F.unix_date(v).cast("bigint"), F.lit(_NO_DAY))
     else:
-        several_values = F.lit(False)
-        for fp in _fingerprints(v):
-            value_fp = F.when(v.isNotNull(), fp)
-            several_values = several_values | (F.min(value_fp) != F.max(value_fp))
-    null_and_value = (F.count_if(v.isNull()) > 0) & (F.count(v) > 0)
-    return F.coalesce(several_values, F.lit(False)) | null_and_value
+        number = F.xxhash64(v, v.isNull())
+    return F.min(number) != F.max(number)
 
 
 def order_header_consistency(lines: DataFrame) -> DataFrame:

@@ -318,3 +318,9 @@ def test_line_price_tolerance(spark):
     )
     got = {r["row_id"]: r["reason"] for r in conformance.line_price_conformance(lines, catalog).collect()}
     assert got == {3: "above_range", 5: "below_range"}
+
+
+def test_header_check_keeps_two_numbers_a_field(spark, sf0001):
+    plan = consistency.order_header_consistency(read_order_lines(spark, sf0001))._jdf.queryExecution().executedPlan()
+    partial = next(line for line in plan.toString().splitlines() if "partial_min" in line or "partial_count" in line)
+    assert partial.count("partial_") <= 1 + 2 * len(consistency.HEADER_FIELDS)
