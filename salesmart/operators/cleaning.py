@@ -50,7 +50,7 @@ from salesmart.functions.parsing import (
     strip_space,
     whole_from_stripped,
 )
-from salesmart.functions.rows import replicate, spread_if_underpartitioned
+from salesmart.functions.rows import fingerprints, replicate, spread_if_underpartitioned
 from salesmart.operators.features import DERIVED_SQL, derive_columns
 from salesmart.sources.tables import CLEANED_COLUMNS, RAW_EXPORT_COLUMNS
 
@@ -232,6 +232,16 @@ def _key_missing(c: str) -> Column:
     return k.isNull()
 
 
+def key_fingerprints() -> list[Column]:
+    """Fingerprints of a row in comparison form, equal where all its columns are."""
+    values = []
+    for c in RAW_EXPORT_COLUMNS:
+        k = F.col(_key_name(c))
+        parts = ("value", "text", "whole") if c in WHOLE_COLUMNS else ("value", "text") if c in NUMERIC_COLUMNS else ()
+        values += [k.getField(p) for p in parts] or [k]
+    return fingerprints(*values)
+
+
 def critical_missing() -> Column:
     missing = F.lit(False)
     for c in CRITICAL_COLUMNS:
@@ -395,17 +405,19 @@ def report_from_row(row) -> dict:
 def quarantine_rejected_lines(raw: DataFrame) -> DataFrame:
     """Every raw row the cleaning removes, as delivered, with the reason.
 
-    Identical deliveries are first counted map-side. For each comparison key the
+    Identical deliveries are first counted map-side. Their comparison keys travel as
+    fingerprints, so a row is shuffled at its delivered width. For each comparison key the
     smallest delivered spelling is the kept copy; every other copy is a 'duplicate'.
     A kept copy missing a critical value is 'missing_critical'. Copies are re-emitted
     in chunks, so a row delivered millions of times does not make one task emit all.
     """
     raw = normalize_columns(raw)
     raw_cols = [f"_r_{c}" for c in RAW_EXPORT_COLUMNS]
-    spellings = keyed_rows(raw, keep_raw=True).groupBy(*KEY_COLUMNS, *raw_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.max(critical_missing()).alias("_missing")
-    )
-    first = Window.partitionBy(*KEY_COLUMNS).orderBy(*[F.col(c).asc_nulls_first() for c in raw_cols])
+    one, other = key_fingerprints()
+    spellings = keyed_rows(raw, keep_raw=True).select(
+        one.alias("_key"), other.alias("_key_2"), critical_missing().alias("_missing"), *raw_cols
+    ).groupBy("_key", "_key_2", "_missing", *raw_cols).agg(F.count(F.lit(1)).alias("_n"))
+    first = Window.partitionBy("_key", "_key_2").orderBy(*[F.col(c).asc_nulls_first() for c in raw_cols])
     ranked = spellings.withColumn("_is_kept", F.row_number().over(first) == 1)
     # Copies to emit per delivered spelling, by reason: every copy but the kept one is a
     # duplicate; the kept copy of a row missing a critical value is dropped for that.

@@ -291,3 +291,13 @@ def test_full_refresh_writes_years_side_by_side(spark, sf001, scratch, monkeypat
     before = spark.conf.get(setting)
     full_refresh(derive_columns(read_order_lines(spark, sf001)), f"{scratch}/years")
     assert seen[0] > 0 and spark.conf.get(setting) == before
+
+
+def _shuffles(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_quarantine_shuffles_rows_without_their_comparison_form(spark, sf001):
+    shuffles = _shuffles(cleaning.quarantine_rejected_lines(read_raw_order_lines(spark, sf001)))
+    assert shuffles and not any("_k_" in line for line in shuffles)
