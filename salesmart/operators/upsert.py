@@ -5,12 +5,11 @@ the same ``loaded_at``, the one whose ``export_file`` sorts last. When versions
 tie but differ in some column the row id is a conflict: it is set aside, with all its
 tied versions, and is absent from the table. Rows without a row id are rejected.
 
-The resolution is two grouped aggregations and no window, so a row id restated
-millions of times costs one partial row per input partition:
-
-1. per (row_id, loaded_at, export_file): the smallest and largest full row;
-2. per row_id: the (loaded_at, export_file) maximum, carrying its smallest and largest
-   row; the winner is that row when both agree, a conflict otherwise.
+The resolution is one grouped aggregation and no window, so a row id restated millions of
+times costs one partial row per input partition. It keeps, per row_id, the latest version
+with the largest fingerprint of its values, and the smallest such fingerprint: the version
+wins when both are equal, and is a conflict otherwise. Conflicting versions are looked up
+from a second aggregation, of fingerprints alone.
 
 Merging is idempotent, and applying batches in ``loaded_at`` order gives the table
 that one merge of all rows gives, provided each merge also receives the conflicts
@@ -21,10 +20,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.joins import broadcast_if_small
+from salesmart.functions.rows import fingerprints
 from salesmart.operators.cleaning import CLEAN_RAW_EXPORT_SQL
+from salesmart.sources.storage import cut_lineage
 from salesmart.sources.tables import CLEANED_COLUMNS
 
 KEY = "row_id"
@@ -40,37 +42,32 @@ class MergeResult:
     rejected: DataFrame
 
 
-def _row(columns) -> F.Column:
-    return F.struct(*[F.col(c) for c in columns])
-
-
 def resolve_versions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Winning version per row id and the row ids whose latest versions conflict.
 
     Returns (winners, conflicting versions); both have the upsert column order.
     """
-    rest = [c for c in UPSERT_COLUMNS if c not in (KEY, "loaded_at", "export_file")]
+    version = ["loaded_at", "export_file"]
+    rest = [c for c in UPSERT_COLUMNS if c not in (KEY, *version)]
     keyed = rows.where(F.col(KEY).isNotNull()).select(*UPSERT_COLUMNS)
-    per_version = keyed.groupBy(KEY, "loaded_at", "export_file").agg(
-        F.min(_row(rest)).alias("_lo"), F.max(_row(rest)).alias("_hi")
-    )
-    latest = per_version.groupBy(KEY).agg(
-        F.max(F.struct("loaded_at", "export_file", "_lo", "_hi")).alias("_top")
-    )
-    top = latest.select(
-        KEY,
-        F.col("_top.loaded_at").alias("loaded_at"),
-        F.col("_top.export_file").alias("export_file"),
-        F.col("_top._lo").alias("_lo"),
-        F.col("_top._hi").alias("_hi"),
-    )
-    agreed = top.where(F.col("_lo") == F.col("_hi"))
-    winners = agreed.select(KEY, "loaded_at", "export_file", "_lo.*").select(*UPSERT_COLUMNS)
-    conflicted = top.where(F.col("_lo") != F.col("_hi")).select(
-        F.col(KEY).alias("_key"), F.col("loaded_at").alias("_at"), F.col("export_file").alias("_file"))
+    one, other = fingerprints(*[F.col(c) for c in rest])
+    mark = [one.alias("_one"), other.alias("_other")]
+    # Of the latest versions, the largest fingerprint and (inverted) the smallest.
+    lowest = F.max(F.struct(*version, F.bitwise_not(one).alias("one"), F.bitwise_not(other).alias("other")))
+
+    def agreed(top: str) -> Column:
+        return ((F.col(f"{top}._one") == F.bitwise_not(F.col("_low.one")))
+                & (F.col(f"{top}._other") == F.bitwise_not(F.col("_low.other"))))
+
+    latest = keyed.groupBy(KEY).agg(F.max(F.struct(*version, *mark, *rest)).alias("_top"), lowest.alias("_low"))
+    winners = latest.where(agreed("_top")).select(KEY, "_top.*").select(*UPSERT_COLUMNS)
+
+    narrow = keyed.groupBy(KEY).agg(F.max(F.struct(*version, *mark)).alias("_high"), lowest.alias("_low"))
+    conflicted = cut_lineage(narrow.where(~agreed("_high")).select(
+        F.col(KEY).alias("_key"), F.col("_high.loaded_at").alias("_at"), F.col("_high.export_file").alias("_file")))
     # Rows read from files may lack the arrival time, so nulls are equal here.
     same_version = F.col("loaded_at").eqNullSafe(F.col("_at")) & F.col("export_file").eqNullSafe(F.col("_file"))
-    conflicts = keyed.join(conflicted, (F.col(KEY) == F.col("_key")) & same_version, "left_semi")
+    conflicts = keyed.join(broadcast_if_small(conflicted), (F.col(KEY) == F.col("_key")) & same_version, "left_semi")
     return winners, conflicts
 
 

@@ -243,15 +243,19 @@ def upsert_job(updates: DataFrame, out_dir: str, current_path: str | None = None
                conflicts_path: str | None = None, merge_id: int = 1) -> dict:
     """Merge ``updates`` into the serving table at ``current_path`` (none: empty).
 
-    Writes the merged table to a new folder (never over the table being read), the
-    conflicting versions and the rejected rows (no row id) beside it, and records one
-    row per merge in the load audit table with rows inserted, updated and removed.
+    Stores the updates first, as a merge reads them several times. Writes the merged table
+    to a new folder (never over the table being read), the conflicting versions and the
+    rejected rows (no row id) beside it, and records one row per merge in the load audit
+    table with rows inserted, updated and removed.
     Returns the paths written.
     """
     spark = updates.sparkSession
     current = spark.read.parquet(current_path) if current_path else None
     previous_conflicts = spark.read.parquet(conflicts_path) if conflicts_path else None
-    result = upsert.merge(current, updates, previous_conflicts)
+    updates_path = _join(out_dir, f"updates_{merge_id:06d}")
+    updates.write.mode("overwrite").parquet(updates_path)
+    stored = spark.read.schema(updates.schema).parquet(updates_path)
+    result = upsert.merge(current, stored, previous_conflicts)
     table_path = _join(out_dir, f"table_{merge_id:06d}")
     new_conflicts = _join(out_dir, f"conflicts_{merge_id:06d}")
     rejected_path = _join(out_dir, f"rejected_{merge_id:06d}")

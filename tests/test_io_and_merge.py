@@ -298,6 +298,12 @@ def _shuffles(df) -> list[str]:
     return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
 
 
+def test_merge_shuffles_each_row_once(spark, sf001, scratch):
+    cleaning.clean_raw_export(read_raw_order_lines(spark, sf001)).write.parquet(f"{scratch}/cleaned_rows")
+    merged = upsert.merge(None, spark.read.parquet(f"{scratch}/cleaned_rows"))
+    assert len(_shuffles(merged.table)) == 1 and not _shuffles(merged.conflicts)
+
+
 def test_quarantine_shuffles_rows_without_their_comparison_form(spark, sf001):
     shuffles = _shuffles(cleaning.quarantine_rejected_lines(read_raw_order_lines(spark, sf001)))
     assert shuffles and not any("_k_" in line for line in shuffles)
