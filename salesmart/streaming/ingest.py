@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesmart.functions.joins import broadcast_if_small
 from salesmart.functions.measures import exact_sum, money
 from salesmart.operators import cleaning
 from salesmart.operators.cleaning import CLEAN_RAW_EXPORT_SQL
@@ -56,13 +57,15 @@ def ingest_batch(raw: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
     rows = cleaning.distinct_keyed(raw).withColumn("arrival_month", F.trunc("_k_loaded_at", "month"))
     known = F.lit(False)
     if batch_id > 0:
-        row = F.struct(*cleaning.KEY_COLUMNS)
+        one, other = cleaning.key_fingerprints()
         months = [r[0] for r in raw.select(F.trunc("loaded_at", "month")).distinct().collect()]
         stored = spark.read.schema(f"{_ddl(rows)}, batch int").parquet(f"{table_dir}/rows")
         same_months = F.col("arrival_month").isin([m for m in months if m]) | F.col("arrival_month").isNull()
-        seen = stored.where(same_months & (F.col("batch") != batch_id)).select(row.alias("seen")).distinct()
-        rows, known = rows.join(seen, row == F.col("seen"), "left"), F.col("seen").isNotNull()
-    rows = rows.withColumn("known", known).drop("seen")
+        seen = stored.where(same_months & (F.col("batch") != batch_id)).select(
+            one.alias("seen"), other.alias("seen_2")).distinct()
+        same = (one == F.col("seen")) & (other == F.col("seen_2"))
+        rows, known = rows.join(broadcast_if_small(seen), same, "left"), F.col("seen").isNotNull()
+    rows = rows.withColumn("known", known).drop("seen", "seen_2")
     rows = rows.hint("rebalance", "arrival_month")  # few files for each month
     rows = spark.read.schema(rows.schema).parquet(_write_batch(rows, table_dir, "rows", batch_id, "arrival_month"))
     cleaned = _write_batch(cleaning.cleaned_from_distinct(rows.where("not known")), table_dir, "cleaned", batch_id)
