@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.sources.storage import new_job_dir
+
 # The columns with a reference value, in the order in which repairs are listed.
 REPAIRED = ("country", "region", "customer_name", "segment", "product_name", "category", "sub_category")
 
 
 def _reference(table: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """The table's reference values as one struct ``name`` per key."""
+    """The table's reference values as one struct ``name`` per key, stored.
+
+    Spark splits the lines of a frequent key over several tasks only where both sides of a
+    join are plain rows, not where one is still being grouped."""
     values = [c for c in REPAIRED if c in table.columns]
-    return table.dropna(subset=keys).groupBy(*keys).agg(F.min(F.struct(*values)).alias(name))
+    one_per_key = table.dropna(subset=keys).groupBy(*keys).agg(F.min(F.struct(*values)).alias(name))
+    path = new_job_dir(table.sparkSession, "reference_values")
+    one_per_key.write.parquet(path)
+    return table.sparkSession.read.schema(one_per_key.schema).parquet(path)
 
 
 def _same_label(a: Column, b: Column) -> Column:
