@@ -96,6 +96,13 @@ def test_generated_export_is_clean(spark, sf0001):
     assert raw.exceptAll(queries.generate_raw_export(spark, sf0001)).count() == 0
 
 
+def test_csv_files_are_parsed_once(spark, exports, tmp_path, monkeypatch):
+    read, quarantine = [], cleaning.quarantine_rejected_lines
+    monkeypatch.setattr(cleaning, "quarantine_rejected_lines", lambda raw: (read.extend(raw.inputFiles()), quarantine(raw))[1])
+    pipeline.refresh_mart_from_csv(spark, exports, str(tmp_path))
+    assert read and all(file.endswith(".parquet") for file in read)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_deliveries_split_anywhere_give_the_same_figures(spark, odd, tmp_path, seed):
     pick = random.Random(seed)
