@@ -3,10 +3,12 @@
 Export rows arrive as files in a landing folder, in any order and however late. Each
 micro-batch is cleaned with the batch rules and stored in folders of its own:
 
-* ``rows``: the batch's distinct rows in comparison form, by arrival month. Copies of a row
-  share their arrival time, so a later batch looks for copies only among the rows stored
-  for its own months; nothing expires, and no streaming state grows with the table.
-* ``cleaned``: the cleaned rows.
+* ``rows``: the batch's distinct rows with their cleaned values, each marked if an earlier
+  batch stored it (``known``) or if it misses a critical value (``dropped``). The rest are the
+  cleaned table.
+* ``keys``: two hashes of each new row, by arrival month. Copies of a row share their arrival
+  time, so a later batch looks for copies only among the hashes of its own months; nothing
+  expires, and no streaming state grows with the table.
 * ``audit``: one row of cleaning counters.
 
 A batch that is replayed after a failure replaces its own folders, so every row lands once.
@@ -26,8 +28,11 @@ from salesmart.functions.joins import broadcast_if_small
 from salesmart.functions.measures import exact_sum, money
 from salesmart.operators import cleaning
 from salesmart.operators.cleaning import CLEAN_RAW_EXPORT_SQL
+from salesmart.operators.features import derive_columns
 from salesmart.sources.tables import CLEANED_COLUMNS, RAW_EXPORT_SCHEMA
 
+KEYS_SCHEMA = "one bigint, other bigint, batch int, arrival_month date"
+
 
 def read_export_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None,
                        file_format: str = "parquet") -> DataFrame:
@@ -52,34 +57,39 @@ def _write_batch(rows: DataFrame, table_dir: str, part: str, batch_id: int, *by:
 
 def ingest_batch(raw: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
     """Clean one batch of export rows and store what is new in it; returns its cleaned rows
-    as stored. The rows are parsed once; everything else starts from the stored ones."""
+    as stored. The rows are parsed, shuffled and written once; hashes and counters come from a
+    few columns of the stored ones."""
     spark = raw.sparkSession
-    rows = cleaning.distinct_keyed(raw).withColumn("arrival_month", F.trunc("_k_loaded_at", "month"))
+    one, other = cleaning.key_fingerprints()
+    rows = cleaning.distinct_keyed(raw).select(
+        *cleaning.typed_from_keys(), "_copies", cleaning.critical_missing().alias("dropped"),
+        one.alias("one"), other.alias("other"))
     known = F.lit(False)
     if batch_id > 0:
-        one, other = cleaning.key_fingerprints()
         months = [r[0] for r in raw.select(F.trunc("loaded_at", "month")).distinct().collect()]
-        stored = spark.read.schema(f"{_ddl(rows)}, batch int").parquet(f"{table_dir}/rows")
         same_months = F.col("arrival_month").isin([m for m in months if m]) | F.col("arrival_month").isNull()
-        seen = stored.where(same_months & (F.col("batch") != batch_id)).select(
-            one.alias("seen"), other.alias("seen_2")).distinct()
-        same = (one == F.col("seen")) & (other == F.col("seen_2"))
+        seen = spark.read.schema(KEYS_SCHEMA).parquet(f"{table_dir}/keys").where(
+            same_months & (F.col("batch") != batch_id)).select(F.col("one").alias("seen"), F.col("other").alias("seen_2"))
+        same = (F.col("one") == F.col("seen")) & (F.col("other") == F.col("seen_2"))
         rows, known = rows.join(broadcast_if_small(seen), same, "left"), F.col("seen").isNotNull()
-    rows = rows.withColumn("known", known).drop("seen", "seen_2")
-    rows = rows.hint("rebalance", "arrival_month")  # few files for each month
-    rows = spark.read.schema(rows.schema).parquet(_write_batch(rows, table_dir, "rows", batch_id, "arrival_month"))
-    cleaned = _write_batch(cleaning.cleaned_from_distinct(rows.where("not known")), table_dir, "cleaned", batch_id)
+    rows = derive_columns(rows.withColumn("known", known)).select(
+        *CLEANED_COLUMNS, "_copies", "known", "dropped", "one", "other")
+    rows = spark.read.schema(rows.schema).parquet(_write_batch(rows, table_dir, "rows", batch_id))
+    new, dropped, copies = ~F.col("known"), F.col("dropped"), F.col("_copies")
+    keys = rows.where(new).select("one", "other", F.trunc("loaded_at", "month").alias("arrival_month"))
+    _write_batch(keys.hint("rebalance", "arrival_month"), table_dir, "keys", batch_id, "arrival_month")  # few files a month
 
-    new, dropped = ~F.col("known"), cleaning.critical_missing()
-    received = cleaning.report_from_distinct(rows).select("rows_in", "null_order_dates", "null_ship_dates")
-    kept = rows.agg(F.sum(F.col("_copies") - F.when(new, 1).otherwise(0)).alias("duplicates_removed"),
-                    F.count_if(new & dropped).alias("rows_dropped"), F.count_if(new & ~dropped).alias("rows_out"))
-    _write_batch(received.join(kept).na.fill(0), table_dir, "audit", batch_id)
-    return spark.read.parquet(cleaned)
+    counters = rows.agg(
+        F.sum(copies).alias("rows_in"), F.sum(F.when(F.col("order_date").isNull(), copies)).alias("null_order_dates"),
+        F.sum(F.when(F.col("ship_date").isNull(), copies)).alias("null_ship_dates"),
+        F.sum(copies - F.when(new, 1).otherwise(0)).alias("duplicates_removed"),
+        F.count_if(new & dropped).alias("rows_dropped"), F.count_if(new & ~dropped).alias("rows_out"))
+    _write_batch(counters.na.fill(0), table_dir, "audit", batch_id)
+    return _cleaned(rows)
 
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+def _cleaned(rows: DataFrame) -> DataFrame:
+    return rows.where("not known and not dropped").select(*CLEANED_COLUMNS)
 
 
 def _start(raw: DataFrame, checkpoint_dir: str, available_now: bool,
@@ -109,7 +119,7 @@ def batch_audit(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     """The cleaned rows of all batches."""
-    return spark.read.parquet(f"{table_dir}/cleaned").select(*CLEANED_COLUMNS)
+    return _cleaned(spark.read.parquet(f"{table_dir}/rows"))
 
 
 # --------------------------------------------------------------------------- monthly

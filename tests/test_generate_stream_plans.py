@@ -163,6 +163,13 @@ def test_stream_monthly_revenue_matches_batch(spark, data_root):
     assert got == want
 
 
+def test_a_batch_stores_its_rows_once(spark, sf, tmp_path):
+    cleaned = ingest.ingest_batch(read_raw_order_lines(spark, sf), str(tmp_path), 0)
+    holding = [part for part in sorted(os.listdir(tmp_path))
+               if any("customer_name" in c for c in spark.read.parquet(f"{tmp_path}/{part}").columns)]
+    assert holding == ["rows"] and cleaned.count() == ingest.read_ingested(spark, str(tmp_path)).count() > 0
+
+
 # --------------------------------------------------------------------------- plans
 
 
