@@ -5,11 +5,11 @@ the same ``loaded_at``, the one whose ``export_file`` sorts last. When versions
 tie but differ in some column the row id is a conflict: it is set aside, with all its
 tied versions, and is absent from the table. Rows without a row id are rejected.
 
-The resolution is one grouped aggregation and no window, so a row id restated millions of
-times costs one partial row per input partition. It keeps, per row_id, the latest version
-with the largest fingerprint of its values, and the smallest such fingerprint: the version
-wins when both are equal, and is a conflict otherwise. Conflicting versions are looked up
-from a second aggregation, of fingerprints alone.
+The resolution is two grouped aggregations and no window, so a row id restated millions of
+times costs one partial row per input partition. The first, of fingerprints alone, finds the
+row ids in conflict: those whose latest versions have a largest fingerprint that is not also
+their smallest. The second keeps the latest version of every other row id, and shuffles
+nothing but the rows themselves.
 
 Merging is idempotent, and applying batches in ``loaded_at`` order gives the table
 that one merge of all rows gives, provided each merge also receives the conflicts
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.joins import broadcast_if_small
@@ -51,23 +51,21 @@ def resolve_versions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     rest = [c for c in UPSERT_COLUMNS if c not in (KEY, *version)]
     keyed = rows.where(F.col(KEY).isNotNull()).select(*UPSERT_COLUMNS)
     one, other = fingerprints(*[F.col(c) for c in rest])
-    mark = [one.alias("_one"), other.alias("_other")]
     # Of the latest versions, the largest fingerprint and (inverted) the smallest.
-    lowest = F.max(F.struct(*version, F.bitwise_not(one).alias("one"), F.bitwise_not(other).alias("other")))
+    marks = keyed.groupBy(KEY).agg(
+        F.max(F.struct(*version, one.alias("one"), other.alias("other"))).alias("_high"),
+        F.max(F.struct(*version, F.bitwise_not(one).alias("one"), F.bitwise_not(other).alias("other"))).alias("_low"))
+    agreed = ((F.col("_high.one") == F.bitwise_not(F.col("_low.one")))
+              & (F.col("_high.other") == F.bitwise_not(F.col("_low.other"))))
+    conflicted = broadcast_if_small(cut_lineage(marks.where(~agreed).select(
+        F.col(KEY).alias("_key"), F.col("_high.loaded_at").alias("_at"), F.col("_high.export_file").alias("_file"))))
 
-    def agreed(top: str) -> Column:
-        return ((F.col(f"{top}._one") == F.bitwise_not(F.col("_low.one")))
-                & (F.col(f"{top}._other") == F.bitwise_not(F.col("_low.other"))))
+    latest = keyed.groupBy(KEY).agg(F.max(F.struct(*version, *rest)).alias("_top"))
+    winners = latest.join(conflicted, F.col(KEY) == F.col("_key"), "left_anti").select(KEY, "_top.*").select(*UPSERT_COLUMNS)
 
-    latest = keyed.groupBy(KEY).agg(F.max(F.struct(*version, *mark, *rest)).alias("_top"), lowest.alias("_low"))
-    winners = latest.where(agreed("_top")).select(KEY, "_top.*").select(*UPSERT_COLUMNS)
-
-    narrow = keyed.groupBy(KEY).agg(F.max(F.struct(*version, *mark)).alias("_high"), lowest.alias("_low"))
-    conflicted = cut_lineage(narrow.where(~agreed("_high")).select(
-        F.col(KEY).alias("_key"), F.col("_high.loaded_at").alias("_at"), F.col("_high.export_file").alias("_file")))
     # Rows read from files may lack the arrival time, so nulls are equal here.
     same_version = F.col("loaded_at").eqNullSafe(F.col("_at")) & F.col("export_file").eqNullSafe(F.col("_file"))
-    conflicts = keyed.join(broadcast_if_small(conflicted), (F.col(KEY) == F.col("_key")) & same_version, "left_semi")
+    conflicts = keyed.join(conflicted, (F.col(KEY) == F.col("_key")) & same_version, "left_semi")
     return winners, conflicts
 
 

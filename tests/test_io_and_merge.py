@@ -304,6 +304,12 @@ def test_merge_shuffles_each_row_once(spark, sf001, scratch):
     assert len(_shuffles(merged.table)) == 1 and not _shuffles(merged.conflicts)
 
 
+def test_merge_shuffles_rows_without_fingerprints(spark, sf001, scratch):
+    cleaning.clean_raw_export(read_raw_order_lines(spark, sf001)).write.parquet(f"{scratch}/rows_to_merge")
+    merged = upsert.merge(None, spark.read.parquet(f"{scratch}/rows_to_merge"))
+    assert "xxhash64" not in merged.table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quarantine_shuffles_rows_without_their_comparison_form(spark, sf001):
     shuffles = _shuffles(cleaning.quarantine_rejected_lines(read_raw_order_lines(spark, sf001)))
     assert shuffles and not any("_k_" in line for line in shuffles)
