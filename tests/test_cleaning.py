@@ -11,6 +11,7 @@ import pytest
 
 from salesmart.functions.names import ColumnNameError, clean_name, clean_names, clean_names_sql
 from salesmart.operators import cleaning
+from salesmart.plans import pipeline
 from salesmart.sources.tables import CLEANED_COLUMNS, RAW_EXPORT_SCHEMA, read_raw_order_lines
 from tests import cleaning_brute_force as bf
 from tests.conftest import assert_same_rows
@@ -75,6 +76,27 @@ def _raw(spark, rows):
     return spark.createDataFrame(full, RAW_EXPORT_SCHEMA)
 
 
+def test_job_looks_up_only_rejected_rows_for_the_quarantine(spark, tmp_path, monkeypatch):
+    seen, quarantine = [], cleaning.quarantine_rejected_lines
+    monkeypatch.setattr(cleaning, "quarantine_rejected_lines",
+                        lambda rows: (seen.extend(r.row_id for r in rows.collect()), quarantine(rows))[1])
+    line = {"order_id": "A", "sales": "0", "profit": "1", "quantity": "2"}
+    raw = _raw(spark, [line | {"row_id": "1"}, line | {"row_id": "1.0", "sales": "-0.0"}, line | {"row_id": "1"},
+                       line | {"row_id": "2"}, line | {"row_id": "3", "order_id": "NA"}, line | {"row_id": "x"}])
+    job = pipeline.clean_job(raw, str(tmp_path), profile=False)
+    assert sorted(seen) == ["1", "1", "1.0", "3"]
+    stored = spark.read.parquet(job.quarantine_path)
+    assert stored.count() == 3
+    assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in quarantine(raw).collect()])
+
+
+def test_quarantine_of_the_job_equals_that_of_all_rows(spark, raw_dir, tmp_path):
+    raw = read_raw_order_lines(spark, raw_dir)
+    stored = spark.read.parquet(pipeline.clean_job(raw, str(tmp_path), profile=False).quarantine_path)
+    assert_same_rows([tuple(r) for r in stored.collect()],
+                     [tuple(r) for r in cleaning.quarantine_rejected_lines(raw).collect()])
+
+
 def test_parse_dates_edge_cases(spark):
     texts = ["03/07/2021", "3/7/2021", "2021-03-07", "2021-02-30", "13/45/2021", " 03/07/2021",
              "junk", "NA", None, "03/07/21", "2020-02-29"]

@@ -99,6 +99,8 @@ def test_generated_export_is_clean(spark, sf0001):
 def test_csv_files_are_parsed_once(spark, exports, tmp_path, monkeypatch):
     read, quarantine = [], cleaning.quarantine_rejected_lines
     monkeypatch.setattr(cleaning, "quarantine_rejected_lines", lambda raw: (read.extend(raw.inputFiles()), quarantine(raw))[1])
+    look_up = cleaning.rows_with_keys
+    monkeypatch.setattr(cleaning, "rows_with_keys", lambda raw, keys: (read.extend(raw.inputFiles()), look_up(raw, keys))[1])
     pipeline.refresh_mart_from_csv(spark, exports, str(tmp_path))
     assert read and all(file.endswith(".parquet") for file in read)
 
