@@ -90,6 +90,20 @@ def test_job_looks_up_only_rejected_rows_for_the_quarantine(spark, tmp_path, mon
     assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in quarantine(raw).collect()])
 
 
+def test_job_groups_only_rejected_rows(spark, tmp_path, monkeypatch):
+    seen, group = [], cleaning.distinct_keyed
+    monkeypatch.setattr(cleaning, "distinct_keyed",
+                        lambda rows: (seen.extend(r.row_id for r in rows.collect()), group(rows))[1])
+    line = {"order_id": "A", "sales": "0", "profit": "1", "quantity": "2"}
+    raw = _raw(spark, [line | {"row_id": "1"}, line | {"row_id": "1.0", "sales": "-0.0"}, line | {"row_id": "1"},
+                       line | {"row_id": "2"}, line | {"row_id": "3", "order_id": "NA"}, line | {"row_id": "x"}])
+    job = pipeline.clean_job(raw, str(tmp_path), profile=False)
+    assert sorted(seen) == ["1", "1", "1.0", "3"]
+    assert sorted((r.row_id for r in job.cleaned.collect()), key=str) == [1, 2, None]
+    report = cleaning.report_from_row(cleaning.report_from_distinct(group(raw)).collect()[0])
+    assert (job.audit, job.null_counts) == (report["audit"], report["null_counts"])
+
+
 def test_quarantine_of_the_job_equals_that_of_all_rows(spark, raw_dir, tmp_path):
     raw = read_raw_order_lines(spark, raw_dir)
     stored = spark.read.parquet(pipeline.clean_job(raw, str(tmp_path), profile=False).quarantine_path)
